@@ -64,3 +64,33 @@ def dashboard_table(alerts: DataFrame, now: dt.datetime | str, lookback: dt.time
         out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
     return out.select("panel", "bucket_start", "anomaly_type", "alert_count", "pct",
                       "event_id", "scooter_id", "timestamp", "lat", "lon")
+
+
+# Reference SQL (DuckDB) for the panels over the dashboard's saved range:
+# now = 2026-03-13 00:00 UTC, one day back, both ends included.
+RECENT_ALERTS_SQL = """
+SELECT * FROM alerts
+WHERE "timestamp" >= TIMESTAMPTZ '2026-03-12 00:00:00+00' AND "timestamp" <= TIMESTAMPTZ '2026-03-13 00:00:00+00'
+"""
+
+ALERT_MAP_POINTS_SQL = f"""
+SELECT event_id, scooter_id, "timestamp", anomaly_type, location.lat AS lat, location.lon AS lon
+FROM ({RECENT_ALERTS_SQL}) r
+WHERE location IS NOT NULL AND location.lat BETWEEN 40.9799 AND 41.11247
+  AND location.lon BETWEEN 28.82813 AND 29.0918
+"""
+
+ALERT_HISTOGRAM_SQL = f"""
+SELECT make_timestamp((epoch_us("timestamp") // 30000000) * 30000000) AS bucket_start,
+       count(*)::BIGINT AS alert_count
+FROM ({RECENT_ALERTS_SQL}) r WHERE "timestamp" IS NOT NULL GROUP BY 1
+"""
+
+ALERT_TYPE_SHARE_SQL = f"""
+WITH c AS (SELECT anomaly_type, count(*) AS n FROM ({RECENT_ALERTS_SQL}) r GROUP BY 1),
+     top AS (SELECT * FROM c ORDER BY n DESC, anomaly_type ASC NULLS FIRST LIMIT 5)
+SELECT anomaly_type, n::BIGINT AS alert_count,
+       CAST(CAST((2 * 10000 * n + sum(n) OVER ()) // (2 * sum(n) OVER ()) AS DECIMAL(18,0)) * 0.01
+            AS DECIMAL(5,2)) AS pct
+FROM top
+"""

@@ -153,3 +153,10 @@ def insert_new_readings(readings: DataFrame, known_event_ids: DataFrame) -> Data
     first = earliest_per_event(readings)
     return first.join(known_event_ids.select("event_id"), "event_id", "left_anti") \
         .select(*TELEMETRY_COLUMNS)
+
+
+# Reference SQL (DuckDB) of the line reader.
+READ_LOG_LINES_SQL = r"""
+SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS line
+FROM wire_lines WHERE regexp_matches(line, '\S')
+"""

@@ -125,3 +125,82 @@ def revenue_whole_trip(telemetry: DataFrame) -> DataFrame:
 
 def _as_date(value: dt.date | str) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
+
+
+# Reference SQL (DuckDB, tables as views under their names). Rounding is
+# done in integers (half away from zero for the non-negative values here),
+# because DuckDB's decimal division returns a double.
+def sql_day(column: str, day: str, next_day: str) -> str:
+    return (f"{column} >= TIMESTAMPTZ '{day} 00:00:00+00' "
+            f"AND {column} < TIMESTAMPTZ '{next_day} 00:00:00+00'")
+
+
+_SQL_BILL = """
+    trip_id, scooter_id, min(ts) AS started_at, max(ts) AS ended_at,
+    CAST(max(odometer_km) - min(odometer_km) AS DECIMAL(10,3)) AS distance_km,
+    CAST(CAST((2 * (epoch_us(max(ts)) - epoch_us(min(ts))) + 600000) // 1200000 AS DECIMAL(18,0)) * 0.01
+         AS DECIMAL(8,2)) AS duration_min,
+    CAST(CAST(500 + coalesce((35 * greatest(0, CAST((max(odometer_km) - min(odometer_km)) * 1000 AS BIGINT))
+         + 50) // 100, 0) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(8,2)) AS revenue_tl"""
+
+_SQL_DAY_NO = "epoch_us(ts) // 86400000000"
+
+TRIP_SUMMARIES_SQL = f"""
+SELECT {_SQL_BILL} FROM telemetry
+WHERE trip_id IS NOT NULL AND {sql_day('ts', '2026-03-02', '2026-03-03')}
+GROUP BY trip_id, scooter_id
+"""
+
+WHOLE_TRIP_SUMMARIES_SQL = f"""
+SELECT {_SQL_BILL} FROM telemetry WHERE trip_id IS NOT NULL GROUP BY trip_id, scooter_id
+"""
+
+TRIP_DAY_PARTS_SQL = f"""
+SELECT {_SQL_BILL}, DATE '1970-01-01' + CAST({_SQL_DAY_NO} AS INTEGER) AS report_date
+FROM telemetry WHERE trip_id IS NOT NULL GROUP BY trip_id, scooter_id, {_SQL_DAY_NO}
+"""
+
+_SQL_GRID = "CAST(round(CAST(CAST({c} AS VARCHAR) AS DECIMAL(18,9)) * 200, 0) * 0.005 AS DECIMAL(8,5))"
+_SQL_CELLS = f"""
+SELECT {{day}} AS report_date, {_SQL_GRID.format(c='lat')} AS grid_lat, {_SQL_GRID.format(c='lon')} AS grid_lon,
+       count(DISTINCT trip_id)::INTEGER AS ride_count,
+       CAST(CAST((sum(CAST(speed_kmh * 100 AS BIGINT)) + 180) // 360 AS DECIMAL(18,0)) * 0.001
+            AS DECIMAL(12,3)) AS total_km
+FROM telemetry
+WHERE trip_id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL {{where}}
+GROUP BY 1, 2, 3
+"""
+
+HOTSPOT_CELLS_SQL = _SQL_CELLS.format(
+    day="DATE '2026-03-12'", where="AND " + sql_day("ts", "2026-03-12", "2026-03-13"))
+
+HOTSPOTS_RANGE_SQL = _SQL_CELLS.format(
+    day=f"DATE '1970-01-01' + CAST({_SQL_DAY_NO} AS INTEGER)", where="")
+
+SQL_TOTALS = """
+    count(*)::INTEGER AS total_trips, CAST(sum(distance_km) AS DECIMAL(12,3)) AS total_km,
+    CAST(sum(revenue_tl) AS DECIMAL(12,2)) AS total_revenue_tl,
+    CASE WHEN count(distance_km) > 0 THEN CAST(CAST((2 * sum(CAST(distance_km * 1000 AS BIGINT))
+         + count(distance_km)) // (2 * count(distance_km)) AS DECIMAL(18,0)) * 0.001 AS DECIMAL(8,3)) END
+         AS avg_trip_km"""
+
+REVENUE_BY_DAY_SQL = f"""
+SELECT DATE '2026-02-28' AS report_date, {SQL_TOTALS}
+FROM trips WHERE {sql_day('started_at', '2026-02-28', '2026-03-01')}
+HAVING count(*) > 0
+"""
+
+REVENUE_WHOLE_TRIP_SQL = f"""
+SELECT DATE '1970-01-01' + CAST(epoch_us(started_at) // 86400000000 AS INTEGER) AS report_date, {SQL_TOTALS}
+FROM ({WHOLE_TRIP_SUMMARIES_SQL}) b GROUP BY 1
+"""
+
+SHARED_TRIP_ID_CHECK_SQL = f"""
+SELECT DATE '1970-01-01' + CAST({_SQL_DAY_NO} AS INTEGER) AS report_date, trip_id,
+       count(DISTINCT scooter_id)::BIGINT AS vehicle_count
+FROM telemetry WHERE trip_id IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT scooter_id) > 1
+"""
+
+FILTER_REPORT_DAY_SQL = f"SELECT * FROM telemetry WHERE {sql_day('ts', '2026-03-12', '2026-03-13')}"
+
+FILTER_RIDING_SQL = "SELECT * FROM telemetry WHERE trip_id IS NOT NULL"

@@ -133,3 +133,69 @@ def daily_summary_replay(store: FleetStore, telemetry: DataFrame,
 
 def open_store(spark: SparkSession, root: str) -> FleetStore:
     return FleetStore(spark, root)
+
+
+# Reference SQL (DuckDB) of the merges for the nightly run of 2026-03-02
+# (hotspots: 2026-03-12; revenue: 2026-02-28), tables as views.
+def _merge_pick(new: str, old: str, cols: list[str], replace: list[str], key: str,
+                inserted: dict[str, str] | None = None) -> str:
+    inserted = inserted or {}
+    out = []
+    for c in cols:
+        if c in replace:
+            out.append(f"CASE WHEN {new}.{key} IS NOT NULL THEN {new}.{c} ELSE {old}.{c} END AS {c}")
+        else:
+            ins = inserted.get(c, f"{new}.{c}")
+            out.append(f"CASE WHEN {old}.{key} IS NOT NULL THEN {old}.{c} ELSE {ins} END AS {c}")
+    return ",\n       ".join(out)
+
+
+def _trips_merged_sql(report_sql: str, now: str) -> str:
+    return f"""
+SELECT coalesce(s.trip_id, n.trip_id) AS trip_id,
+       {_merge_pick('n', 's', TRIP_COLUMNS[1:], TRIP_MEASURES, 'trip_id',
+                    {'created_at': f"TIMESTAMPTZ '{now}'"})}
+FROM trips s FULL JOIN ({report_sql}) n ON s.trip_id = n.trip_id
+"""
+
+
+UPSERT_TRIPS_SQL = _trips_merged_sql(rollups.TRIP_SUMMARIES_SQL, "2026-03-03 02:00:00+00")
+
+UPSERT_HOTSPOTS_SQL = f"""
+SELECT coalesce(s.report_date, n.report_date) AS report_date, coalesce(s.grid_lat, n.grid_lat) AS grid_lat,
+       coalesce(s.grid_lon, n.grid_lon) AS grid_lon,
+       {_merge_pick('n', 's', HOTSPOT_MEASURES, HOTSPOT_MEASURES, 'report_date')}
+FROM daily_hotspots s FULL JOIN ({rollups.HOTSPOT_CELLS_SQL}) n
+  ON s.report_date = n.report_date AND s.grid_lat = n.grid_lat AND s.grid_lon = n.grid_lon
+"""
+
+
+def _revenue_merged_sql(new_sql: str) -> str:
+    return f"""
+SELECT coalesce(s.report_date, n.report_date) AS report_date,
+       {_merge_pick('n', 's', REVENUE_MEASURES, REVENUE_MEASURES, 'report_date')}
+FROM daily_revenue s FULL JOIN ({new_sql}) n ON s.report_date = n.report_date
+"""
+
+
+UPSERT_REVENUE_SQL = _revenue_merged_sql(f"""
+SELECT *, TIMESTAMPTZ '2026-03-01 02:00:00+00' AS created_at FROM ({rollups.REVENUE_BY_DAY_SQL}) r""")
+
+DAILY_SUMMARY_SQL = _revenue_merged_sql(f"""
+SELECT DATE '2026-03-02' AS report_date, {rollups.SQL_TOTALS},
+       TIMESTAMPTZ '2026-03-03 02:00:00+00' AS created_at
+FROM ({UPSERT_TRIPS_SQL}) m
+WHERE {rollups.sql_day('started_at', '2026-03-02', '2026-03-03')}
+HAVING count(*) > 0""")
+
+# Replay of 2026-03-02..2026-03-12 in one statement: a trip counts once, on
+# the first day it is billed (unless already stored), with that day's part.
+DAILY_SUMMARY_REPLAY_SQL = _revenue_merged_sql(f"""
+WITH parts AS (SELECT * FROM ({rollups.TRIP_DAY_PARTS_SQL}) p
+               WHERE report_date BETWEEN DATE '2026-03-02' AND DATE '2026-03-12'),
+     firsts AS (SELECT p.* FROM parts p
+                WHERE p.trip_id NOT IN (SELECT trip_id FROM trips)
+                  AND p.report_date = (SELECT min(q.report_date) FROM parts q WHERE q.trip_id = p.trip_id))
+SELECT report_date, {rollups.SQL_TOTALS},
+       CAST(report_date + INTERVAL 1 DAY + INTERVAL 2 HOUR AS TIMESTAMP) AT TIME ZONE 'UTC' AS created_at
+FROM firsts GROUP BY report_date""")
