@@ -23,7 +23,9 @@ from ridegrid.schemas import (ALERT_COLUMNS, HOTSPOT_COLUMNS, REVENUE_COLUMNS,
                               TELEMETRY_COLUMNS, TRIP_COLUMNS, WIRE_COLUMNS, WIRE_RECORD)
 from ridegrid.session import new_work_dir, use_utc
 from ridegrid.sources.logs import write_wire_jsonl
-from ridegrid.sources.tables import FleetStore, read_table
+from ridegrid.sources.tables import FleetStore, read_table, table_stream
+from ridegrid.streaming import counters
+from ridegrid.streaming import ingest as stream_ingest
 
 LOAD_TIME = "2026-03-16T06:00:00+00:00"
 DASHBOARD_NOW = "2026-03-13T00:00:00+00:00"
@@ -292,3 +294,46 @@ def daily_summary_replay(spark: SparkSession, data_dir: str, first_day: str = "2
     nightly.daily_summary_replay(store, _table(spark, data_dir, "telemetry"), first_day, last_day)
     return store.read("daily_revenue").select(*REVENUE_COLUMNS)
 
+
+
+# ------------------------------------------------------------------ streams
+# Each stream reads its table as a streaming source, runs until the input
+# is drained (available-now trigger) and returns the table it keeps.
+
+def stream_dual_write(spark: SparkSession, data_dir: str, now: str = LOAD_TIME) -> DataFrame:
+    """Stored telemetry after streaming the log in: telemetry, alerts and rejects written."""
+    store = _store(spark, data_dir, "stream-ingest", ["telemetry", "alerts"])
+    checkpoint = new_work_dir(spark, "stream-ingest-checkpoint")
+    query = stream_ingest.start_dual_write(table_stream(spark, data_dir, "wire_lines"), store,
+                                           checkpoint, now=now, available_now=True)
+    query.awaitTermination()
+    return store.read("telemetry")
+
+
+def stream_alert_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert documents the routing stream added to the alert store."""
+    store = _store(spark, data_dir, "stream-alerts", ["alerts"])
+    checkpoint = new_work_dir(spark, "stream-alerts-checkpoint")
+    query = stream_ingest.start_alert_routing(table_stream(spark, data_dir, "wire_lines"), store,
+                                              checkpoint, available_now=True)
+    query.awaitTermination()
+    before = _table(spark, data_dir, "alerts").select("event_id").filter(F.col("event_id").isNotNull())
+    return store.read("alerts").join(before, "event_id", "left_anti").select(*ALERT_COLUMNS)
+
+
+def stream_alert_counts(spark: SparkSession, data_dir: str, lateness: str = "3 days") -> DataFrame:
+    store = _store(spark, data_dir, "alert-counts", [])
+    checkpoint = new_work_dir(spark, "alert-counts-checkpoint")
+    query = counters.start_alert_counts(table_stream(spark, data_dir, "alerts"), store, checkpoint,
+                                        lateness=lateness, available_now=True)
+    query.awaitTermination()
+    return store.read("alert_counts")
+
+
+def stream_hotspots_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _store(spark, data_dir, "live-hotspots", [])
+    checkpoint = new_work_dir(spark, "live-hotspots-checkpoint")
+    query = counters.start_hotspots_approx(table_stream(spark, data_dir, "telemetry"), store,
+                                           checkpoint, available_now=True)
+    query.awaitTermination()
+    return counters.current_hotspots(store)

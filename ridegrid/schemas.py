@@ -112,6 +112,24 @@ STORED_REJECTS = T.StructType(REJECTS.fields + [
     T.StructField("line_no", T.LongType()),
 ])
 
+ALERT_COUNTS = T.StructType([
+    T.StructField("bucket_start", T.TimestampType()),
+    T.StructField("anomaly_type", T.StringType()),
+    T.StructField("alert_count", T.LongType()),
+])
+
+# Live hotspot cells: a HyperLogLog sketch of the trip ids seen in the cell
+# that day, the exact speed sum in hundredths, and the last stream batch
+# merged into the row (which makes a replayed batch a no-op).
+HOTSPOT_SKETCHES = T.StructType([
+    T.StructField("report_date", T.DateType()),
+    T.StructField("grid_lat", T.DecimalType(8, 5)),
+    T.StructField("grid_lon", T.DecimalType(8, 5)),
+    T.StructField("trips_sketch", T.BinaryType()),
+    T.StructField("speed_cents", T.LongType()),
+    T.StructField("last_batch", T.LongType()),
+])
+
 TABLE_SCHEMAS = {
     "telemetry": TELEMETRY,
     "alerts": ALERTS,
@@ -120,6 +138,8 @@ TABLE_SCHEMAS = {
     "daily_hotspots": HOTSPOTS,
     "daily_revenue": DAILY_REVENUE,
     "rejects": STORED_REJECTS,
+    "alert_counts": ALERT_COUNTS,
+    "hotspot_sketches": HOTSPOT_SKETCHES,
 }
 
 # Column length limits of the stored readings (characters).

@@ -39,6 +39,8 @@ _PARTITIONS: dict[str, tuple[str, callable]] = {
     "daily_hotspots": ("report_date", lambda: F.col("report_date")),
     "daily_revenue": ("report_date", lambda: F.col("report_date")),
     "rejects": ("reject_date", lambda: utc_date("ingested_at")),
+    "alert_counts": ("bucket_date", lambda: utc_date("bucket_start")),
+    "hotspot_sketches": ("report_date", lambda: F.col("report_date")),
 }
 
 
@@ -58,6 +60,16 @@ def _store_schema(name: str) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(part, T.DateType())])
 
 
+def table_stream(spark: SparkSession, base_dir: str, name: str,
+                 max_files_per_batch: int | None = None) -> DataFrame:
+    """``<base_dir>/<name>.parquet`` (and files landing beside it under that
+    name) as a stream with the table's declared schema."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.parquet(base_dir)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the (possibly distributed) file system."""
     jvm = spark.sparkContext._jvm
