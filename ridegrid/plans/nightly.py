@@ -53,9 +53,11 @@ def assert_no_shared_trip_ids(bills: DataFrame) -> None:
         raise SharedTripIdError(f"trip ids billed on more than one vehicle: {ids}")
 
 
-def upsert_trips(store: FleetStore, bills: DataFrame, now: dt.datetime | str) -> None:
+def upsert_trips(store: FleetStore, bills: DataFrame, now: dt.datetime | str,
+                 checked: bool = False) -> None:
     """Merge one day's bills into stored trips (vehicle, start, creation kept)."""
-    assert_no_shared_trip_ids(bills)
+    if not checked:
+        assert_no_shared_trip_ids(bills)
     stored = store.read("trips", with_partition=True)
     billed_ids = bills.select("trip_id")
     # Partitions to rewrite: where re-billed trips live, and the new trips' days.
@@ -93,18 +95,24 @@ def upsert_revenue(store: FleetStore, report_date: dt.date | str, now: dt.dateti
 def daily_summary(store: FleetStore, telemetry: DataFrame, report_date: dt.date | str,
                   now: dt.datetime | str | None = None,
                   day_bills: DataFrame | None = None,
-                  day_cells: DataFrame | None = None) -> None:
+                  day_cells: DataFrame | None = None,
+                  checked: bool = False) -> None:
     """Run the nightly job for one report day.
 
     ``day_bills`` / ``day_cells`` may be given precomputed (the replay
     bills all days in one pass); otherwise they are computed from
-    ``telemetry`` for the day. ``now`` defaults to 02:00 UTC the next day.
+    ``telemetry`` for the day (then saved once to the checkpoint folder).
+    ``checked`` says the bills were already checked for shared trip ids.
+    ``now`` defaults to 02:00 UTC the next day.
     """
     day = as_date(report_date)
     now = now or nightly_now(day)
-    bills = day_bills if day_bills is not None else rollups.trip_summaries(telemetry, day)
-    bills = bills.select(*TRIP_COLUMNS[:-1]).checkpoint(eager=True)
-    upsert_trips(store, bills, now)
+    if day_bills is None:
+        bills = rollups.trip_summaries(telemetry, day).checkpoint(eager=True)
+    else:
+        bills = day_bills
+    bills = bills.select(*TRIP_COLUMNS[:-1])
+    upsert_trips(store, bills, now, checked=checked)
     cells = day_cells if day_cells is not None else rollups.hotspot_cells(telemetry, day)
     upsert_hotspots(store, cells, day)
     upsert_revenue(store, day, now)
@@ -123,11 +131,17 @@ def daily_summary_replay(store: FleetStore, telemetry: DataFrame,
     in_range = telemetry.filter((F.col("ts") >= lo) & (F.col("ts") < hi))
     parts = rollups.trip_day_parts(in_range).checkpoint(eager=True)
     cells = rollups.hotspots_range(in_range).checkpoint(eager=True)
+    # Every night's check at once, before the first write.
+    shared = rollups.shared_trip_ids(in_range).limit(5).collect()
+    if shared:
+        ids = ", ".join(f"{r.trip_id} ({r.report_date})" for r in shared)
+        raise SharedTripIdError(f"trip ids billed on more than one vehicle: {ids}")
     day = start
     while day <= end:
         daily_summary(store, telemetry, day,
                       day_bills=parts.filter(F.col("report_date") == F.lit(day)),
-                      day_cells=cells.filter(F.col("report_date") == F.lit(day)))
+                      day_cells=cells.filter(F.col("report_date") == F.lit(day)),
+                      checked=True)
         day += dt.timedelta(days=1)
 
 

@@ -12,7 +12,7 @@ each write idempotent so that a retry repairs a half-done run.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,12 +78,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-@dataclass(frozen=True)
+APPEND_ONLY = ("telemetry", "alerts", "rejects")
+
+
+@dataclass
 class FleetStore:
-    """Partitioned Parquet tables below one root folder."""
+    """Partitioned Parquet tables below one root folder.
+
+    An append-only table (telemetry, alerts, rejects) may sit on a read-only
+    base table held elsewhere (``attach``): reads see the base plus what this
+    store appended, and appends never copy or touch the base.
+    """
 
     spark: SparkSession
     root: str
+    bases: dict[str, str] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -98,6 +107,11 @@ class FleetStore:
             df = self.spark.read.schema(schema).parquet(self.path(name))
         else:
             df = self.spark.createDataFrame([], schema)
+        if name in self.bases:
+            base = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.bases[name])
+            if partition_column(name) not in TABLE_SCHEMAS[name].fieldNames():
+                base = base.withColumn(partition_column(name), partition_value(name))
+            df = base.unionByName(df)
         if with_partition:
             return df
         return df.select(*TABLE_SCHEMAS[name].fieldNames())
@@ -121,6 +135,10 @@ class FleetStore:
         (self._with_partition(name, df).write.mode("append")
          .partitionBy(partition_column(name)).parquet(self.path(name)))
 
+    def _no_base(self, name: str) -> None:
+        if name in self.bases:
+            raise ValueError(f"{name} sits on a read-only base table and only takes appends")
+
     def overwrite_partitions(self, name: str, df: DataFrame) -> None:
         """Replace exactly the date partitions present in ``df``.
 
@@ -133,12 +151,26 @@ class FleetStore:
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Overwrite the whole table (``df`` must not read this table)."""
+        self._no_base(name)
         (self._with_partition(name, df).write.mode("overwrite")
          .option("partitionOverwriteMode", "static")
          .partitionBy(partition_column(name)).parquet(self.path(name)))
 
     def load_from(self, base_dir: str, names: list[str]) -> "FleetStore":
-        """Import single-file tables (``<base_dir>/<name>.parquet``) into the store."""
+        """Seed the store from single-file tables (``<base_dir>/<name>.parquet``).
+
+        Append-only tables are attached as read-only bases; the others (small
+        rollup tables that merges rewrite) are copied in, partitioned.
+        """
         for name in names:
-            self.replace(name, read_table(self.spark, base_dir, name))
+            if name in APPEND_ONLY:
+                self.attach(name, table_path(base_dir, name))
+            else:
+                self.replace(name, read_table(self.spark, base_dir, name))
+        return self
+
+    def attach(self, name: str, base_path: str) -> "FleetStore":
+        if name not in APPEND_ONLY:
+            raise ValueError(f"only append-only tables take a base: {APPEND_ONLY}")
+        self.bases[name] = base_path
         return self
