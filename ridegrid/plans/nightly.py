@@ -9,7 +9,8 @@ Each merge rewrites only the date partitions it touches:
 * trips: partitions (by start date) of stored trips whose id was billed
   again, plus the report day for new trips. A trip crossing midnight keeps
   its first day's start (and partition) and takes the last day's measures.
-* hotspots and revenue: the report day's partition.
+* hotspots and revenue: the month partition holding the report day (these
+  tables hold one row per day, or per day and grid cell).
 
 The day's new bills are written to the checkpoint folder once, checked for
 a trip id shared by two vehicles (the job fails before any write), and
@@ -76,7 +77,7 @@ def upsert_trips(store: FleetStore, bills: DataFrame, now: dt.datetime | str,
 def upsert_hotspots(store: FleetStore, cells: DataFrame, report_date: dt.date | str) -> None:
     """Merge one day's cells into its partition; cells the run lacks stay."""
     day = as_date(report_date)
-    stored = store.read_partitions("daily_hotspots", F.col("report_date") == F.lit(day))
+    stored = store.read_partitions("daily_hotspots", F.col("report_month") == F.lit(day.replace(day=1)))
     merged = keyed_merge(stored, cells.select(*HOTSPOT_COLUMNS), HOTSPOT_KEY,
                          HOTSPOT_MEASURES, HOTSPOT_COLUMNS)
     store.overwrite_partitions("daily_hotspots", merged)
@@ -87,7 +88,7 @@ def upsert_revenue(store: FleetStore, report_date: dt.date | str, now: dt.dateti
     day = as_date(report_date)
     started = store.read_partitions("trips", F.col("start_date") == F.lit(day))
     totals = rollups.revenue_by_day(started, day).withColumn("created_at", instant(now))
-    stored = store.read_partitions("daily_revenue", F.col("report_date") == F.lit(day))
+    stored = store.read_partitions("daily_revenue", F.col("report_month") == F.lit(day.replace(day=1)))
     merged = keyed_merge(stored, totals, ["report_date"], REVENUE_MEASURES, REVENUE_COLUMNS)
     store.overwrite_partitions("daily_revenue", merged)
 

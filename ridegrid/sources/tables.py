@@ -36,8 +36,10 @@ _PARTITIONS: dict[str, tuple[str, callable]] = {
     "telemetry": ("event_date", lambda: utc_date("ts")),
     "alerts": ("event_date", lambda: utc_date("timestamp")),
     "trips": ("start_date", lambda: utc_date("started_at")),
-    "daily_hotspots": ("report_date", lambda: F.col("report_date")),
-    "daily_revenue": ("report_date", lambda: F.col("report_date")),
+    # One row per day (revenue) or per day and cell of one city's grid
+    # (hotspots): small tables, kept in month partitions.
+    "daily_hotspots": ("report_month", lambda: F.trunc("report_date", "month")),
+    "daily_revenue": ("report_month", lambda: F.trunc("report_date", "month")),
     "rejects": ("reject_date", lambda: utc_date("ingested_at")),
     "alert_counts": ("bucket_date", lambda: utc_date("bucket_start")),
     "hotspot_sketches": ("report_date", lambda: F.col("report_date")),
