@@ -26,14 +26,14 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     A final empty line (after the last newline) is returned too; the
     ingest skips blank lines.
     """
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     return _numbered_lines(files)
 
 
 def stream_landed_files(spark: SparkSession, path: str, max_files_per_batch: int = 1) -> DataFrame:
     """The same, as a stream over newly landed files, a bounded number per batch."""
-    files = (spark.readStream.option("wholetext", True)
-             .option("maxFilesPerTrigger", max_files_per_batch).text(path))
+    files = (spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
+             .text(path, wholetext=True))
     return _numbered_lines(files)
 
 
