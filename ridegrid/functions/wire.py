@@ -47,42 +47,33 @@ REQUIRED_FIELDS = ["event_id", "scooter_id", "timestamp"]
 # seconds and fraction, optional 'Z' or numeric offset (no offset means UTC).
 ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 _HAS_OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)$"
-_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_NOT_BRACKET = r"[^\[\]{}]"
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 RECORD = "_rec"
 FIELDS = "_f"
-TYPES = "_t"
+TYPES = "_t_"
+VALUES = "_v_"
 WIRE_KEYS = ["event_id", "scooter_id", "timestamp", "lat", "lon", "speed_kmh",
              "battery_pct", "odometer_km", "trip_id", "gps_valid", "fault_code", "anomaly_type"]
 _FIELD_STRUCT = "struct<" + ", ".join(f"{k}: variant" for k in WIRE_KEYS) + ">"
 
 
-def _bracket_count(text: Column) -> Column:
-    """Number of structural brackets in JSON text, ignoring those in strings."""
-    no_strings = F.regexp_replace(text, _JSON_STRING, "")
-    return F.length(F.regexp_replace(no_strings, _NOT_BRACKET, ""))
-
-
 def single_object(line: str | Column) -> Column:
     """The line parsed as a VARIANT when it is exactly one JSON object, else null.
 
-    Spark's JSON readers stop after the first complete value, so the line is
-    wrapped in ``[...]`` and must yield one element that is an object, whose
-    brackets account for every bracket of the line (anything after the
-    object would add brackets of its own).
+    Spark's JSON parsers stop after the first complete value and ignore the
+    rest of the text, so the line is parsed inside two different wrappers:
+    ``[line]`` must give exactly one element, an object, and
+    ``{"k": line}`` must parse too. Text after the object survives the array
+    wrapper only if it starts with ``]``, which breaks the object wrapper.
     """
     text = col_of(line)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     first = F.variant_get(wrapped, "$[0]", "variant")
     alone = F.variant_get(wrapped, "$[1]", "variant").isNull()
+    in_object = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull()
     looks_like_object = text.rlike(r"^\s*\{")
-    whole = _bracket_count(text) == _bracket_count(F.to_json(first))
-    return F.when(first.isNotNull() & alone & looks_like_object & whole, first)
-
-
-VALUES = "_v"
+    return F.when(looks_like_object & alone & in_object, first)
 
 
 def spread(lines: DataFrame) -> DataFrame:
@@ -101,29 +92,42 @@ def with_record(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     * ``_rec``: the record as a VARIANT (null when not a single object);
     * ``_f``: its known keys as a struct of VARIANTs (absent key -> null);
-    * ``_t``: the JSON type name of each key (VOID for an explicit null);
-    * ``_v``: each key typed as its stored column (null when the JSON type
-      is wrong or the number does not fit).
+    * ``_t<key>``: the JSON type name of each key (VOID for an explicit null);
+    * ``_v<key>``: each key typed as its stored column (null when the JSON
+      type is wrong or the number does not fit).
 
     The reject reason and the typed reading are then cheap comparisons.
+    Types and values are plain columns, not structs: the optimizer would
+    inline a struct into every field access and repeat its work.
     """
     parsed = spread(lines).withColumn(RECORD, single_object(line_col))
     fields = parsed.withColumn(FIELDS, F.try_variant_get(F.col(RECORD), "$", _FIELD_STRUCT))
-    types = fields.withColumn(
-        TYPES, F.struct(*[F.schema_of_variant(F.col(FIELDS)[k]).alias(k) for k in WIRE_KEYS]))
-    f, t = F.col(FIELDS), F.col(TYPES)
+    f = F.col(FIELDS)
+    types = fields.select("*", *[F.schema_of_variant(f[k]).alias(TYPES + k) for k in WIRE_KEYS])
     typed = []
     for k in WIRE_KEYS:
+        t = F.col(TYPES + k)
         if k == "timestamp":
-            v = value_instant(f[k], t[k])
+            v = value_instant(f[k], t)
         elif k in NUMBER_FIELDS:
-            v = value_number(f[k], NUMBER_FIELDS[k], t[k])
+            v = value_number(f[k], NUMBER_FIELDS[k], t)
         elif k == "gps_valid":
-            v = value_boolean(f[k], t[k])
+            v = value_boolean(f[k], t)
         else:
             v = value_text(f[k])
-        typed.append(v.alias(k))
-    return types.withColumn(VALUES, F.struct(*typed))
+        typed.append(v.alias(VALUES + k))
+    return computed_once(types.select("*", *typed))
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """Pass the rows through a generator so later filters stay above it.
+
+    The optimizer pushes a filter down through projections by substituting
+    their expressions into it, which would parse and type every line once
+    for the filter and again for the output. Filters on generated columns
+    are not pushed below the generator, so everything here runs once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def field(name: str) -> Column:
@@ -133,7 +137,7 @@ def field(name: str) -> Column:
 
 def type_of(name: str) -> Column:
     """Spark's name for the JSON type at a key (STRING, BIGINT, VOID, ...)."""
-    return F.col(TYPES)[name]
+    return F.col(TYPES + name)
 
 
 def is_present(name: str) -> Column:
@@ -175,7 +179,7 @@ def value_boolean(v: Column, type_name: Column | None = None) -> Column:
 
 def typed(name: str) -> Column:
     """The key typed as its stored column (see ``with_record``)."""
-    return F.col(VALUES)[name]
+    return F.col(VALUES + name)
 
 
 def text_of(name: str) -> Column:

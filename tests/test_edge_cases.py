@@ -220,6 +220,10 @@ BAD = {
     "null": "not_json",
     "ölçüm hatası": "not_json",
     GOOD + GOOD: "not_json",
+    GOOD + "]" + GOOD: "not_json",
+    GOOD + "," + GOOD: "not_json",
+    GOOD + " x": "not_json",
+    GOOD + "}": "not_json",
     GOOD.replace('"SC0001"', "null"): "missing_field",
     GOOD.replace('"2026-03-12T10:00:00+03:00"', '"yesterday"'): "bad_time",
     GOOD.replace("12.345", "10000"): "bad_value",
