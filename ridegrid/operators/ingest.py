@@ -106,6 +106,7 @@ def load_by_name(wire_lines: DataFrame, now: dt.datetime | str) -> DataFrame:
     Key ``timestamp`` feeds ``ts``; unknown keys are skipped; a column with
     no key is null, except gps_valid (true) and ingested_at (now).
     """
+    columns = TELEMETRY_COLUMNS
     checked = checked_lines(wire_lines).filter(F.col(REASON).isNull())
     entries = F.map_entries(F.try_variant_get(F.col(wire.RECORD), "$", "map<string,variant>"))
 
@@ -117,9 +118,11 @@ def load_by_name(wire_lines: DataFrame, now: dt.datetime | str) -> DataFrame:
         return F.try_element_at(hits, F.lit(1))["value"]
 
     cols = []
-    for column in READING_COLUMNS:
+    for column in columns:
         v = value_for(column)
-        if column == "ts":
+        if column == "ingested_at":
+            typed = F.when(v.isNull(), instant(now)).otherwise(wire.value_instant(v))
+        elif column == "ts":
             typed = wire.value_instant(v)
         elif column in wire.NUMBER_FIELDS:
             typed = wire.value_number(v, wire.NUMBER_FIELDS[column])
@@ -128,7 +131,7 @@ def load_by_name(wire_lines: DataFrame, now: dt.datetime | str) -> DataFrame:
         else:
             typed = wire.value_text(v)
         cols.append(typed.alias(column))
-    return checked.select(*cols, instant(now).alias("ingested_at"))
+    return checked.select(*cols)
 
 
 def earliest_per_event(readings: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """Keyed merge of new rows into a stored table, without a MERGE statement.
 
-A full outer join on the key picks each column by where the row came
-from: replaced columns take the new value whenever the key is in the new
-rows (even a null), kept columns keep the stored value, and rows only in
-the new data are inserted. Nothing is ever deleted.
+Stored and new rows are tagged (0 and 1), unioned and grouped on the key,
+one shuffle with map-side combining:
+
+* replaced columns take the value of the new row whenever the key is in
+  the new rows, even a null (``max_by`` on the tag);
+* kept columns take the stored value when the key is stored, otherwise the
+  inserted value (``min_by`` on the tag);
+* keys only in the new rows are inserted. Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -11,8 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_IN_STORED = "_in_stored"
-_IN_NEW = "_in_new"
+_TAG = "_from_new"
 
 
 def keyed_merge(stored: DataFrame, new: DataFrame, keys: list[str], replace: list[str],
@@ -24,23 +27,17 @@ def keyed_merge(stored: DataFrame, new: DataFrame, keys: list[str], replace: lis
     inserted with its new values, or ``insert_values[col]`` where given.
     """
     insert_values = insert_values or {}
-    new_cols = [c for c in new.columns if c not in keys]
-    s = stored.select(*[F.col(c) for c in columns], F.lit(True).alias(_IN_STORED))
-    n = new.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in new_cols],
-                   F.lit(True).alias(_IN_NEW))
-    joined = s.join(n, keys, "full")
-    in_new = F.coalesce(F.col(_IN_NEW), F.lit(False))
-    in_stored = F.coalesce(F.col(_IN_STORED), F.lit(False))
-    out = []
+    types = {f.name: f.dataType for f in stored.schema.fields}
+    old = stored.select(*[F.col(c) for c in columns], F.lit(0).alias(_TAG))
+    fresh = new.select(*[
+        (insert_values[c] if c in insert_values and c not in replace
+         else F.col(c) if c in new.columns else F.lit(None)).cast(types[c]).alias(c)
+        for c in columns], F.lit(1).alias(_TAG))
+    tag = F.col(_TAG)
+    aggs = []
     for c in columns:
         if c in keys:
-            out.append(F.col(c))
             continue
-        new_value = F.col(f"_new_{c}") if c in new_cols else F.lit(None)
-        inserted = insert_values.get(c, new_value)
-        if c in replace:
-            value = F.when(in_new, new_value).otherwise(F.col(c))
-        else:
-            value = F.when(in_stored, F.col(c)).otherwise(inserted)
-        out.append(value.cast(stored.schema[c].dataType).alias(c))
-    return joined.select(*out)
+        pick = F.max_by(c, tag) if c in replace else F.min_by(c, tag)
+        aggs.append(pick.alias(c))
+    return old.unionByName(fresh).groupBy(*keys).agg(*aggs).select(*columns)
