@@ -157,3 +157,9 @@ def speed_km(speed_sum_units: Column) -> Column:
     is km to 3 places: ``round(sum / 3600, 3)``.
     """
     return round_ratio(speed_sum_units, 3600, 12, 3, num_scale=2)
+
+
+def report_day(now: dt.datetime | str) -> dt.date:
+    """The day a nightly run at ``now`` reports on: the previous UTC day."""
+    micros = to_utc_micros(now)
+    return dt.date(1970, 1, 1) + dt.timedelta(days=micros // MICROS_PER_DAY - 1)
