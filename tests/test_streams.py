@@ -51,3 +51,51 @@ def test_hotspots_approx_within_five_percent(spark):
                 for k in exact)
     assert close >= 0.95 * len(exact)
     assert all(approx[k].total_km == exact[k].total_km for k in exact)
+
+
+def test_failed_stream_batch_is_retried_without_duplicates(spark):
+    import uuid
+
+    import pytest
+
+    from ridegrid.plans import ingest as load
+    from ridegrid.schemas import WIRE_LINES
+    from ridegrid.session import new_work_dir
+    from ridegrid.sources.tables import FleetStore
+    from ridegrid.streaming import ingest as live
+    from tests.test_edge_cases import GOOD
+
+    now = "2026-03-16T06:00:00+00:00"
+    landing = new_work_dir(spark, "landing")
+    normal = GOOD.replace('"e1"', '"e2"').replace('"topple"', "null")
+    for i, lines in enumerate([[GOOD, "[1]"], [normal, GOOD]]):
+        rows = [(f"unit-{i}.jsonl", n + 1, line) for n, line in enumerate(lines)]
+        spark.createDataFrame(rows, WIRE_LINES).coalesce(1).write.parquet(f"{landing}/part-{i}")
+    stream = (spark.readStream.schema(WIRE_LINES).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", True).parquet(landing))
+    store = FleetStore(spark, new_work_dir(spark, "failing-" + uuid.uuid4().hex[:6]))
+    checkpoint = new_work_dir(spark, "failing-checkpoint")
+
+    def dies_between_sinks(batch, batch_id):
+        stage = f"{checkpoint}/batches/{batch_id}"
+        parsed = load.save_parsed(spark, batch, stage, now)
+        load.store_rejects(store, parsed)
+        load.store_new_readings(spark, store, parsed, stage)
+        raise RuntimeError("made-up failure for the test")
+
+    first = (stream.writeStream.foreachBatch(dies_between_sinks)
+             .option("checkpointLocation", f"{checkpoint}/progress")
+             .trigger(availableNow=True).start())
+    with pytest.raises(Exception):
+        first.awaitTermination()
+    assert store.read("alerts").count() == 0
+
+    live.start_dual_write(stream, store, checkpoint, now=now, available_now=True).awaitTermination()
+    assert sorted(r.event_id for r in store.read("telemetry").collect()) == ["e1", "e2"]
+    assert [r.event_id for r in store.read("alerts").collect()] == ["e1"]
+    assert store.read("rejects").count() == 1
+
+
+def test_export_reads_back_as_wire_records(spark):
+    d = data_dir(FOLDER)
+    assert spark_rows(jobs.export_wire_jsonl(spark, d)) == spark_rows(jobs.row_to_wire(spark, d))
