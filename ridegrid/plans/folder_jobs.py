@@ -37,7 +37,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def _store(spark: SparkSession, data_dir: str, purpose: str, seed: list[str]) -> FleetStore:
+def seeded_store(spark: SparkSession, data_dir: str, purpose: str, seed: list[str]) -> FleetStore:
+    """A fresh store below the checkpoint folder, seeded from ``data_dir``."""
     use_utc(spark)
     return FleetStore(spark, new_work_dir(spark, purpose)).load_from(data_dir, seed)
 
@@ -144,7 +145,7 @@ def wire_to_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_bad_lines(spark: SparkSession, data_dir: str, now: str = LOAD_TIME) -> DataFrame:
     """Rejected lines with their reason, written to a rejects table and read back."""
-    store = _store(spark, data_dir, "rejects", [])
+    store = seeded_store(spark, data_dir, "rejects", [])
     parsed = ingest_plan.save_parsed(spark, _table(spark, data_dir, "wire_lines"),
                                      new_work_dir(spark, "stage"), now)
     ingest_plan.store_rejects(store, parsed)
@@ -161,7 +162,7 @@ def load_by_name(spark: SparkSession, data_dir: str, now: str = LOAD_TIME) -> Da
 
 def insert_new_readings(spark: SparkSession, data_dir: str, now: str = LOAD_TIME) -> DataFrame:
     """The readings appended to stored telemetry by one load of the log."""
-    store = _store(spark, data_dir, "insert", ["telemetry"])
+    store = seeded_store(spark, data_dir, "insert", ["telemetry"])
     stage = new_work_dir(spark, "stage")
     parsed = ingest_plan.save_parsed(spark, _table(spark, data_dir, "wire_lines"), stage, now)
     return ingest_plan.store_new_readings(spark, store, parsed, stage)
@@ -169,7 +170,7 @@ def insert_new_readings(spark: SparkSession, data_dir: str, now: str = LOAD_TIME
 
 def ingest_log_files(spark: SparkSession, data_dir: str, now: str = LOAD_TIME) -> DataFrame:
     """Stored telemetry after loading the landed log files."""
-    store = _store(spark, data_dir, "ingest", ["telemetry", "alerts"])
+    store = seeded_store(spark, data_dir, "ingest", ["telemetry", "alerts"])
     ingest_plan.load_lines(spark, store, _table(spark, data_dir, "wire_lines"),
                            new_work_dir(spark, "stage"), now)
     return store.read("telemetry")
@@ -194,7 +195,7 @@ def telemetry_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_alerts_from_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the alert store from stored telemetry, then read it back."""
-    store = _store(spark, data_dir, "backfill", [])
+    store = seeded_store(spark, data_dir, "backfill", [])
     store.replace("alerts", alert_ops.backfill_alerts(_table(spark, data_dir, "telemetry")))
     return store.read("alerts")
 
@@ -261,14 +262,14 @@ def revenue_whole_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_trips(spark: SparkSession, data_dir: str, report_date: str = "2026-03-02",
                  now: str = "2026-03-03T02:00:00+00:00") -> DataFrame:
-    store = _store(spark, data_dir, "trips", ["trips"])
+    store = seeded_store(spark, data_dir, "trips", ["trips"])
     bills = rollups.trip_summaries(_table(spark, data_dir, "telemetry"), report_date)
     nightly.upsert_trips(store, bills.checkpoint(eager=True), now)
     return store.read("trips").select(*TRIP_COLUMNS)
 
 
 def upsert_hotspots(spark: SparkSession, data_dir: str, report_date: str = "2026-03-12") -> DataFrame:
-    store = _store(spark, data_dir, "hotspots", ["daily_hotspots"])
+    store = seeded_store(spark, data_dir, "hotspots", ["daily_hotspots"])
     cells = rollups.hotspot_cells(_table(spark, data_dir, "telemetry"), report_date)
     nightly.upsert_hotspots(store, cells, report_date)
     return store.read("daily_hotspots").select(*HOTSPOT_COLUMNS)
@@ -276,21 +277,21 @@ def upsert_hotspots(spark: SparkSession, data_dir: str, report_date: str = "2026
 
 def upsert_revenue(spark: SparkSession, data_dir: str, report_date: str = "2026-02-28",
                    now: str = "2026-03-01T02:00:00+00:00") -> DataFrame:
-    store = _store(spark, data_dir, "revenue", ["trips", "daily_revenue"])
+    store = seeded_store(spark, data_dir, "revenue", ["trips", "daily_revenue"])
     nightly.upsert_revenue(store, report_date, now)
     return store.read("daily_revenue").select(*REVENUE_COLUMNS)
 
 
 def daily_summary(spark: SparkSession, data_dir: str, report_date: str = "2026-03-02",
                   now: str = "2026-03-03T02:00:00+00:00") -> DataFrame:
-    store = _store(spark, data_dir, "nightly", ["trips", "daily_hotspots", "daily_revenue"])
+    store = seeded_store(spark, data_dir, "nightly", ["trips", "daily_hotspots", "daily_revenue"])
     nightly.daily_summary(store, _table(spark, data_dir, "telemetry"), report_date, now)
     return store.read("daily_revenue").select(*REVENUE_COLUMNS)
 
 
 def daily_summary_replay(spark: SparkSession, data_dir: str, first_day: str = "2026-03-02",
                          last_day: str = "2026-03-12") -> DataFrame:
-    store = _store(spark, data_dir, "replay", ["trips", "daily_hotspots", "daily_revenue"])
+    store = seeded_store(spark, data_dir, "replay", ["trips", "daily_hotspots", "daily_revenue"])
     nightly.daily_summary_replay(store, _table(spark, data_dir, "telemetry"), first_day, last_day)
     return store.read("daily_revenue").select(*REVENUE_COLUMNS)
 
@@ -302,7 +303,7 @@ def daily_summary_replay(spark: SparkSession, data_dir: str, first_day: str = "2
 
 def stream_dual_write(spark: SparkSession, data_dir: str, now: str = LOAD_TIME) -> DataFrame:
     """Stored telemetry after streaming the log in: telemetry, alerts and rejects written."""
-    store = _store(spark, data_dir, "stream-ingest", ["telemetry", "alerts"])
+    store = seeded_store(spark, data_dir, "stream-ingest", ["telemetry", "alerts"])
     checkpoint = new_work_dir(spark, "stream-ingest-checkpoint")
     query = stream_ingest.start_dual_write(table_stream(spark, data_dir, "wire_lines"), store,
                                            checkpoint, now=now, available_now=True)
@@ -312,7 +313,7 @@ def stream_dual_write(spark: SparkSession, data_dir: str, now: str = LOAD_TIME)
 
 def stream_alert_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert documents the routing stream added to the alert store."""
-    store = _store(spark, data_dir, "stream-alerts", ["alerts"])
+    store = seeded_store(spark, data_dir, "stream-alerts", ["alerts"])
     checkpoint = new_work_dir(spark, "stream-alerts-checkpoint")
     query = stream_ingest.start_alert_routing(table_stream(spark, data_dir, "wire_lines"), store,
                                               checkpoint, available_now=True)
@@ -322,7 +323,7 @@ def stream_alert_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_alert_counts(spark: SparkSession, data_dir: str, lateness: str = "3 days") -> DataFrame:
-    store = _store(spark, data_dir, "alert-counts", [])
+    store = seeded_store(spark, data_dir, "alert-counts", [])
     checkpoint = new_work_dir(spark, "alert-counts-checkpoint")
     query = counters.start_alert_counts(table_stream(spark, data_dir, "alerts"), store, checkpoint,
                                         lateness=lateness, available_now=True)
@@ -331,7 +332,7 @@ def stream_alert_counts(spark: SparkSession, data_dir: str, lateness: str = "3 d
 
 
 def stream_hotspots_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _store(spark, data_dir, "live-hotspots", [])
+    store = seeded_store(spark, data_dir, "live-hotspots", [])
     checkpoint = new_work_dir(spark, "live-hotspots-checkpoint")
     query = counters.start_hotspots_approx(table_stream(spark, data_dir, "telemetry"), store,
                                            checkpoint, available_now=True)
