@@ -78,6 +78,16 @@ def reject_summary(spark: SparkSession, data_dir: str, now: str = LOAD_TIME) ->
     return quality.reject_summary(rejects)
 
 
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.revenue_reconciliation(_table(spark, data_dir, "trips"),
+                                          _table(spark, data_dir, "daily_revenue"))
+
+
+def hotspot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.hotspot_reconciliation(_table(spark, data_dir, "telemetry"),
+                                          _table(spark, data_dir, "daily_hotspots"))
+
+
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored-data audits as one long table: (audit, item, metric, value)."""
     telemetry = _table(spark, data_dir, "telemetry")
