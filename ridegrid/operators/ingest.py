@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.functions import wire
 from ridegrid.functions.scalar import instant, is_blank, is_set
-from ridegrid.schemas import READING_COLUMNS, TELEMETRY_COLUMNS
+from ridegrid.schemas import TELEMETRY_COLUMNS
 
 REASON = "_reason"
 ORDER_COLUMNS = ["file_name", "line_no"]
