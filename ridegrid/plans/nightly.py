@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ridegrid.functions.scalar import as_date, instant, utc_date
 from ridegrid.operators import rollups
 from ridegrid.operators.merge import keyed_merge
+from ridegrid.plans.ingest import BROADCAST_KEY_LIMIT
 from ridegrid.schemas import HOTSPOT_COLUMNS, HOTSPOT_KEY, REVENUE_COLUMNS, TRIP_COLUMNS
 from ridegrid.sources.tables import FleetStore
 
@@ -61,6 +62,10 @@ def upsert_trips(store: FleetStore, bills: DataFrame, now: dt.datetime | str,
         assert_no_shared_trip_ids(bills)
     stored = store.read("trips", with_partition=True)
     billed_ids = bills.select("trip_id")
+    # One day's trip ids, broadcast to the scan of the stored id column when
+    # their number is within the limit (the stored table is never shuffled).
+    if bills.count() <= BROADCAST_KEY_LIMIT:
+        billed_ids = F.broadcast(billed_ids)
     # Partitions to rewrite: where re-billed trips live, and the new trips' days.
     touched = (stored.select("trip_id", "start_date").join(billed_ids, "trip_id", "left_semi")
                .select("start_date")
