@@ -18,7 +18,8 @@ BATCH = ["ingest_stats", "routing_reconciliation", "completeness_check", "consis
          "route_alerts", "wire_to_row", "load_by_name", "trip_summaries", "whole_trip_summaries",
          "trip_day_parts", "hotspot_cells", "hotspots_range", "revenue_by_day",
          "revenue_whole_trip", "filter_report_day", "filter_riding", "shared_trip_id_check",
-         "alert_documents", "telemetry_index_documents", "row_to_wire", "dedupe_alert_index"]
+         "alert_documents", "telemetry_index_documents", "row_to_wire", "dedupe_alert_index",
+         "revenue_reconciliation", "hotspot_reconciliation"]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "FlatMapGroupsInPandas", "MapInPandas"]
 
@@ -33,7 +34,8 @@ def test_no_python_or_cartesian(spark, name):
     assert not [f for f in FORBIDDEN if f in text]
 
 
-@pytest.mark.parametrize("name", ["trip_summaries", "hotspot_cells", "filter_report_day"])
+@pytest.mark.parametrize("name", ["trip_summaries", "hotspot_cells", "filter_report_day",
+                                  "hotspot_reconciliation"])
 def test_day_bounds_reach_the_scan(spark, name):
     df = getattr(jobs, name)(spark, data_dir("sf0.01"))
     text = df._jdf.queryExecution().executedPlan().toString()
