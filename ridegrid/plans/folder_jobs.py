@@ -329,7 +329,8 @@ def stream_alert_routing(spark: SparkSession, data_dir: str) -> DataFrame:
                                               checkpoint, available_now=True)
     query.awaitTermination()
     before = _table(spark, data_dir, "alerts").select("event_id").filter(F.col("event_id").isNotNull())
-    return store.read("alerts").join(before, "event_id", "left_anti").select(*ALERT_COLUMNS)
+    added = store.read("alerts").filter(F.col("event_id").isNotNull())
+    return added.join(before, "event_id", "left_anti").select(*ALERT_COLUMNS)
 
 
 def stream_alert_counts(spark: SparkSession, data_dir: str, lateness: str = "3 days") -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams against their batch equivalents and reference results."""
 
 import duckdb
+import pytest
 
 from ridegrid.plans import folder_jobs as jobs
 from tests import wire_oracle as W
@@ -10,17 +11,19 @@ from tests.test_wire_lines import _doc, lines
 FOLDER = "sf0.01"
 
 
-def test_dual_write_equals_batch_ingest(spark):
-    d = data_dir(FOLDER)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dual_write_equals_batch_ingest(spark, folder):
+    d = data_dir(folder)
     assert spark_rows(jobs.stream_dual_write(spark, d)) == spark_rows(jobs.ingest_log_files(spark, d))
 
 
-def test_alert_routing_adds_each_new_labelled_event_once(spark):
-    d = data_dir(FOLDER)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_alert_routing_adds_each_new_labelled_event_once(spark, folder):
+    d = data_dir(folder)
     stored = {r[0] for r in duckdb.sql(
         f"SELECT event_id FROM read_parquet('{d}/alerts.parquet')").fetchall()}
     first = {}
-    for f, n, line in sorted(lines(FOLDER), key=lambda x: (x[0], x[1])):
+    for f, n, line in sorted(lines(folder), key=lambda x: (x[0], x[1])):
         if W.blank(line):
             continue
         obj = W.parse(line)
