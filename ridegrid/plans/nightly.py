@@ -137,8 +137,10 @@ def daily_summary_replay(store: FleetStore, telemetry: DataFrame,
     in_range = telemetry.filter((F.col("ts") >= lo) & (F.col("ts") < hi))
     parts = rollups.trip_day_parts(in_range).checkpoint(eager=True)
     cells = rollups.hotspots_range(in_range).checkpoint(eager=True)
-    # Every night's check at once, before the first write.
-    shared = rollups.shared_trip_ids(in_range).limit(5).collect()
+    # Every night's check at once, before the first write: the saved parts
+    # hold one row per (trip, vehicle, day).
+    shared = (parts.groupBy("report_date", "trip_id").count().filter(F.col("count") > 1)
+              .limit(5).collect())
     if shared:
         ids = ", ".join(f"{r.trip_id} ({r.report_date})" for r in shared)
         raise SharedTripIdError(f"trip ids billed on more than one vehicle: {ids}")

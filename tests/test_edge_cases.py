@@ -256,3 +256,13 @@ def test_duplicate_event_first_line_wins(spark):
     r = one(ingest.insert_new_readings(readings, stored))
     assert r.speed_kmh == D("12.35")
     assert ingest.insert_new_readings(readings, spark.createDataFrame([("e1",)], "event_id string")).isEmpty()
+
+
+def test_replay_fails_before_any_write_on_a_shared_trip_id(spark):
+    store = _store(spark)
+    df = telemetry(spark, [reading("a", "2026-03-01T10:00:00", trip="T1"),
+                           reading("b", "2026-03-02T10:00:00", trip="T2", scooter="SC0001"),
+                           reading("c", "2026-03-02T10:01:00", trip="T2", scooter="SC0002")])
+    with pytest.raises(nightly.SharedTripIdError):
+        nightly.daily_summary_replay(store, df, "2026-03-01", "2026-03-02")
+    assert not store.exists("trips") and not store.exists("daily_revenue")
