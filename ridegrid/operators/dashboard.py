@@ -81,7 +81,7 @@ WHERE location IS NOT NULL AND location.lat BETWEEN 40.9799 AND 41.11247
 """
 
 ALERT_HISTOGRAM_SQL = f"""
-SELECT make_timestamp((epoch_us("timestamp") // 30000000) * 30000000) AS bucket_start,
+SELECT to_timestamp((epoch_us("timestamp") // 30000000) * 30) AS bucket_start,
        count(*)::BIGINT AS alert_count
 FROM ({RECENT_ALERTS_SQL}) r WHERE "timestamp" IS NOT NULL GROUP BY 1
 """

@@ -58,7 +58,7 @@ def test_alert_counts_over_several_batches(spark):
                                         new_work_dir(spark, "ck"), available_now=True)
     query.awaitTermination()
     assert len(query.recentProgress) >= 3
-    sql = """SELECT make_timestamp((epoch_us("timestamp") // 30000000) * 30000000) AS bucket_start,
+    sql = """SELECT to_timestamp((epoch_us("timestamp") // 30000000) * 30) AS bucket_start,
                     anomaly_type, count(*)::BIGINT AS alert_count
              FROM alerts WHERE "timestamp" IS NOT NULL GROUP BY 1, 2"""
     assert_same(store.read("alert_counts"), duck(d), sql)

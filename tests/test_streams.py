@@ -37,7 +37,7 @@ def test_alert_routing_adds_each_new_labelled_event_once(spark, folder):
 
 def test_alert_counts(spark):
     d = data_dir(FOLDER)
-    sql = """SELECT make_timestamp((epoch_us("timestamp") // 30000000) * 30000000) AS bucket_start,
+    sql = """SELECT to_timestamp((epoch_us("timestamp") // 30000000) * 30) AS bucket_start,
                     anomaly_type, count(*)::BIGINT AS alert_count
              FROM alerts WHERE "timestamp" IS NOT NULL GROUP BY 1, 2"""
     assert_same(jobs.stream_alert_counts(spark, d), duck(d), sql)
