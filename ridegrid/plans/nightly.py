@@ -56,15 +56,18 @@ def assert_no_shared_trip_ids(bills: DataFrame) -> None:
 
 
 def upsert_trips(store: FleetStore, bills: DataFrame, now: dt.datetime | str,
-                 checked: bool = False) -> None:
-    """Merge one day's bills into stored trips (vehicle, start, creation kept)."""
+                 checked: bool = False, bill_count: int | None = None) -> None:
+    """Merge one day's bills into stored trips (vehicle, start, creation kept).
+
+    ``bill_count`` may give the number of bills when it is already known.
+    """
     if not checked:
         assert_no_shared_trip_ids(bills)
     stored = store.read("trips", with_partition=True)
     billed_ids = bills.select("trip_id")
     # One day's trip ids, broadcast to the scan of the stored id column when
     # their number is within the limit (the stored table is never shuffled).
-    if bills.count() <= BROADCAST_KEY_LIMIT:
+    if (bill_count if bill_count is not None else bills.count()) <= BROADCAST_KEY_LIMIT:
         billed_ids = F.broadcast(billed_ids)
     # Partitions to rewrite: where re-billed trips live, and the new trips' days.
     touched = (stored.select("trip_id", "start_date").join(billed_ids, "trip_id", "left_semi")
@@ -102,7 +105,7 @@ def daily_summary(store: FleetStore, telemetry: DataFrame, report_date: dt.date
                   now: dt.datetime | str | None = None,
                   day_bills: DataFrame | None = None,
                   day_cells: DataFrame | None = None,
-                  checked: bool = False) -> None:
+                  checked: bool = False, bill_count: int | None = None) -> None:
     """Run the nightly job for one report day.
 
     ``day_bills`` / ``day_cells`` may be given precomputed (the replay
@@ -118,7 +121,7 @@ def daily_summary(store: FleetStore, telemetry: DataFrame, report_date: dt.date
     else:
         bills = day_bills
     bills = bills.select(*TRIP_COLUMNS[:-1])
-    upsert_trips(store, bills, now, checked=checked)
+    upsert_trips(store, bills, now, checked=checked, bill_count=bill_count)
     cells = day_cells if day_cells is not None else rollups.hotspot_cells(telemetry, day)
     upsert_hotspots(store, cells, day)
     upsert_revenue(store, day, now)
@@ -144,12 +147,14 @@ def daily_summary_replay(store: FleetStore, telemetry: DataFrame,
     if shared:
         ids = ", ".join(f"{r.trip_id} ({r.report_date})" for r in shared)
         raise SharedTripIdError(f"trip ids billed on more than one vehicle: {ids}")
+    # Bills per night: one row per calendar day.
+    counts = {r.report_date: r["count"] for r in parts.groupBy("report_date").count().collect()}
     day = start
     while day <= end:
         daily_summary(store, telemetry, day,
                       day_bills=parts.filter(F.col("report_date") == F.lit(day)),
                       day_cells=cells.filter(F.col("report_date") == F.lit(day)),
-                      checked=True)
+                      checked=True, bill_count=counts.get(day, 0))
         day += dt.timedelta(days=1)
 
 
