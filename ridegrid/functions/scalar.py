@@ -146,8 +146,10 @@ def grid_snap(deg: str | Column) -> Column:
     The double is first read as the exact decimal of its shortest text form,
     so a coordinate such as 29.0175 lands on 29.020 rather than 29.015.
     """
+    cells_per_degree = int(Decimal(1) / GRID_CELL_DEG)
     exact = col_of(deg).try_cast("decimal(12,9)")
-    return (F.round(exact * F.lit(200), 0) / F.lit(200)).try_cast("decimal(8,5)")
+    return (F.round(exact * F.lit(cells_per_degree), 0) / F.lit(cells_per_degree)) \
+        .try_cast("decimal(8,5)")
 
 
 def speed_km(speed_sum_units: Column) -> Column:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegrid.functions.scalar import (duration_min, fare_tl, from_unscaled, grid_snap,
+from ridegrid.functions.scalar import (as_date, duration_min, fare_tl, from_unscaled, grid_snap,
                                        round_ratio, speed_km, unscaled, utc_date)
 from ridegrid.operators.filters import filter_report_day, filter_riding
 from ridegrid.schemas import HOTSPOT_COLUMNS
@@ -85,7 +85,7 @@ def hotspot_cells(telemetry: DataFrame, report_date: dt.date | str) -> DataFrame
     """
     day = filter_report_day(telemetry, report_date)
     located = filter_riding(day, located=True)
-    return _cells(located, F.lit(_as_date(report_date)).cast("date")).select(*HOTSPOT_COLUMNS)
+    return _cells(located, F.lit(as_date(report_date)).cast("date")).select(*HOTSPOT_COLUMNS)
 
 
 def hotspots_range(telemetry: DataFrame) -> DataFrame:
@@ -123,10 +123,6 @@ def revenue_whole_trip(telemetry: DataFrame) -> DataFrame:
     return revenue_totals(bills)
 
 
-def _as_date(value: dt.date | str) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
-
-
 # Reference SQL (DuckDB, tables as views under their names). Rounding is
 # done in integers (half away from zero for the non-negative values here),
 # because DuckDB's decimal division returns a double.
