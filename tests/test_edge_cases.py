@@ -266,3 +266,10 @@ def test_replay_fails_before_any_write_on_a_shared_trip_id(spark):
     with pytest.raises(nightly.SharedTripIdError):
         nightly.daily_summary_replay(store, df, "2026-03-01", "2026-03-02")
     assert not store.exists("trips") and not store.exists("daily_revenue")
+
+
+def test_carriage_returns(spark):
+    lines = lines_df(spark, [GOOD + "\r", "\r", " \t\r"])
+    assert ingest.reject_bad_lines(lines, "2026-03-16T06:00:00+00:00").isEmpty()
+    assert one(ingest.enforce_schema(lines, "2026-03-16T06:00:00+00:00")).event_id == "e1"
+    assert one(ingest.read_log_lines(lines)).line == GOOD
