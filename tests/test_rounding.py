@@ -27,3 +27,26 @@ def test_grid_snap_uses_the_shortest_decimal_text(spark):
     for r in df.select("x", grid_snap("x").alias("g")).collect():
         cells = (Decimal(repr(r.x)) * 200).quantize(Decimal(1), rounding=ROUND_HALF_UP)
         assert r.g == (cells / 200).quantize(Decimal("0.00001")), (r.x, r.g)
+
+
+def test_fare_and_duration(spark):
+    import datetime as dt
+
+    from ridegrid.functions.scalar import duration_min, fare_tl
+
+    rng = random.Random(3)
+    rows = []
+    for _ in range(1000):
+        km = None if rng.random() < 0.05 else Decimal(rng.randint(-500, 900_000)).scaleb(-3)
+        start = dt.datetime(2026, 3, 2) + dt.timedelta(microseconds=rng.randint(0, 10**11))
+        rows.append((km, start, start + dt.timedelta(microseconds=rng.randint(0, 3 * 10**10))))
+    df = spark.createDataFrame(rows, "km decimal(10,3), a timestamp, b timestamp")
+    for r in df.select("km", "a", "b", fare_tl("km").alias("fare"),
+                       duration_min("a", "b").alias("mins")).collect():
+        km = max(Decimal(0), r.km) if r.km is not None else None
+        fare = Decimal("5.00") if km is None else \
+            (Decimal("5.00") + Decimal("3.50") * km).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert r.fare == fare, (r.km, r.fare, fare)
+        micros = (r.b - r.a) // dt.timedelta(microseconds=1)
+        mins = (Decimal(micros) / Decimal(60_000_000)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert r.mins == mins, (micros, r.mins, mins)
