@@ -13,8 +13,10 @@ Each merge rewrites only the date partitions it touches:
   tables hold one row per day, or per day and grid cell).
 
 The day's new bills are written to the checkpoint folder once, checked for
-a trip id shared by two vehicles (the job fails before any write), and
-reused by the merges, so a retried job recomputes nothing.
+a trip id shared by two vehicles (the job fails before any write), and read
+from there by the merges, which cuts their lineage. Each merge is
+idempotent, so re-running a night (after a failure, or to correct it)
+changes nothing but revenue's ``created_at``.
 """
 
 from __future__ import annotations
