@@ -64,12 +64,25 @@ def _store_schema(name: str) -> T.StructType:
 
 def table_stream(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_batch: int | None = None) -> DataFrame:
-    """``<base_dir>/<name>.parquet`` (and files landing beside it under that
-    name) as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """``<base_dir>/<name>.parquet`` as a stream with the table's declared schema.
+
+    The table may be one file (the stream watches ``base_dir`` for files of
+    that name) or a folder of part files (the stream watches the folder).
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(base_dir)
+    path = table_path(base_dir, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

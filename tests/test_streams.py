@@ -102,3 +102,17 @@ def test_failed_stream_batch_is_retried_without_duplicates(spark):
 def test_export_reads_back_as_wire_records(spark):
     d = data_dir(FOLDER)
     assert spark_rows(jobs.export_wire_jsonl(spark, d)) == spark_rows(jobs.row_to_wire(spark, d))
+
+
+def test_table_stream_reads_a_folder_table(spark):
+    from ridegrid.session import new_work_dir
+    from ridegrid.sources.tables import read_table, table_stream
+
+    d = data_dir(FOLDER)
+    folder = new_work_dir(spark, "folder-table")
+    read_table(spark, d, "alerts").repartition(3).write.parquet(f"{folder}/alerts.parquet")
+    query = (table_stream(spark, folder, "alerts").writeStream.format("memory")
+             .queryName("folder_table_alerts").trigger(availableNow=True)
+             .option("checkpointLocation", new_work_dir(spark, "ck")).start())
+    query.awaitTermination()
+    assert spark.table("folder_table_alerts").count() == read_table(spark, d, "alerts").count()
