@@ -11,6 +11,9 @@ Layout:
 * ``operators`` -- pure DataFrame -> DataFrame steps shared by batch and streaming.
 * ``plans``     -- jobs over table folders: ingest, nightly rollups, audits, exports.
 * ``streaming`` -- Structured Streaming ingest and live counters.
+
+Any job of ``plans.folder_jobs`` also runs from a shell:
+``python -m ridegrid JOB DATA_DIR [--param NAME=VALUE ...]``.
 """
 
 __version__ = "0.1.0"
