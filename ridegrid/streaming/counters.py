@@ -75,23 +75,31 @@ def hotspot_sketch_delta(telemetry: DataFrame) -> DataFrame:
 
 
 def merge_hotspot_sketches(store: FleetStore, delta: DataFrame, batch_id: int) -> None:
+    """Merge one batch's sketches into the stored cells of the days it touches.
+
+    Stored and new rows are tagged, unioned and grouped on (day, cell): one
+    shuffle. A cell already merged with this batch id (a replayed batch)
+    keeps its stored row.
+    """
     key = ["report_date", "grid_lat", "grid_lon"]
-    stored = _touched(store, "hotspot_sketches", delta, F.col("report_date")).alias("s")
-    new = delta.alias("n")
-    joined = stored.join(new, key, "full")
-    applied = F.coalesce(F.col("s.last_batch") >= F.lit(batch_id), F.lit(False))
-    s_sketch, n_sketch = F.col("s.trips_sketch"), F.col("n.trips_sketch")
-    union = F.when(s_sketch.isNull(), n_sketch).when(n_sketch.isNull(), s_sketch) \
-        .otherwise(F.hll_union(s_sketch, n_sketch, True))
-    cents = F.when(F.col("s.speed_cents").isNull(), F.col("n.speed_cents")) \
-        .when(F.col("n.speed_cents").isNull(), F.col("s.speed_cents")) \
-        .otherwise(F.col("s.speed_cents") + F.col("n.speed_cents"))
-    fresh = F.col("n.report_date").isNotNull() & ~applied
-    merged = joined.select(
+    stored = _touched(store, "hotspot_sketches", delta, F.col("report_date")).select(
+        *key, "trips_sketch", "speed_cents", "last_batch", F.lit(0).alias("_new"))
+    new = delta.select(*key, "trips_sketch", "speed_cents",
+                       F.lit(None).cast("long").alias("last_batch"), F.lit(1).alias("_new"))
+    grouped = stored.unionByName(new).groupBy(*key).agg(
+        F.max("_new").alias("_has_new"),
+        F.max("last_batch").alias("_stored_batch"),
+        F.hll_union_agg("trips_sketch", True).alias("_all_sketch"),
+        F.sum("speed_cents").alias("_all_cents"),
+        F.min_by("trips_sketch", F.col("_new")).alias("_stored_sketch"),
+        F.min_by("speed_cents", F.col("_new")).alias("_stored_cents"))
+    applied = F.coalesce(F.col("_stored_batch") >= F.lit(batch_id), F.lit(False))
+    fresh = (F.col("_has_new") == 1) & ~applied
+    merged = grouped.select(
         *key,
-        F.when(fresh, union).otherwise(s_sketch).alias("trips_sketch"),
-        F.when(fresh, cents).otherwise(F.col("s.speed_cents")).alias("speed_cents"),
-        F.when(fresh, F.lit(batch_id).cast("long")).otherwise(F.col("s.last_batch"))
+        F.when(fresh, F.col("_all_sketch")).otherwise(F.col("_stored_sketch")).alias("trips_sketch"),
+        F.when(fresh, F.col("_all_cents")).otherwise(F.col("_stored_cents")).alias("speed_cents"),
+        F.when(fresh, F.lit(batch_id).cast("long")).otherwise(F.col("_stored_batch"))
         .alias("last_batch"))
     store.overwrite_partitions("hotspot_sketches", merged.select(*HOTSPOT_SKETCHES.fieldNames()))
 
