@@ -23,11 +23,11 @@ def job_names() -> list[str]:
 
 
 def _value(text: str):
-    """Command-line values: true/false, integers, anything else as text."""
+    """Command-line values: true/false, integers, comma-separated numbers, anything else as text."""
     if text.lower() in ("true", "false"):
         return text.lower() == "true"
     try:
-        return int(text)
+        return tuple(map(float, text.split(","))) if "," in text else int(text)
     except ValueError:
         return text
 

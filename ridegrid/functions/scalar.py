@@ -59,10 +59,14 @@ def instant(value: dt.datetime | dt.date | str) -> Column:
     return F.timestamp_micros(F.lit(to_utc_micros(value)))
 
 
+def floor_div(value: Column, step: int) -> Column:
+    """Long ``value / step`` rounded down, exactly (a double would lose microseconds)."""
+    return F.call_function("div", value - F.pmod(value, F.lit(step)), F.lit(step))
+
+
 def utc_date(ts: str | Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(
-        F.floor(F.unix_micros(col_of(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(floor_div(F.unix_micros(col_of(ts)), MICROS_PER_DAY).cast("int"))
 
 
 def day_range(ts: str | Column, report_date: dt.date | str) -> Column:
@@ -91,8 +95,8 @@ def unscaled(c: str | Column, scale: int) -> Column:
 
 
 def from_unscaled(units: Column, precision: int, scale: int) -> Column:
-    """Long units of ``10**-scale`` back to ``decimal(precision, scale)``."""
-    return (units.cast("decimal(38,0)") / F.lit(10 ** scale)).cast(f"decimal({precision},{scale})")
+    """Long units of ``10**-scale`` back to ``decimal(precision, scale)``; null if they don't fit."""
+    return (units.cast("decimal(38,0)") / F.lit(10 ** scale)).try_cast(f"decimal({precision},{scale})")
 
 
 def round_ratio(num_units: Column, den: Column | int, precision: int, scale: int,
@@ -125,7 +129,10 @@ def is_blank(c: str | Column) -> Column:
 
 
 def duration_min(start: str | Column, end: str | Column) -> Column:
-    """Elapsed minutes with fractions of a second, as decimal(8,2)."""
+    """Elapsed minutes with fractions of a second, as decimal(8,2).
+
+    Null beyond its range, as when a faulty clock puts one reading decades away.
+    """
     micros = F.unix_micros(col_of(end)) - F.unix_micros(col_of(start))
     return round_ratio(micros, MICROS_PER_MINUTE, 8, 2)
 

@@ -71,20 +71,13 @@ def single_object(line: str | Column) -> Column:
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     first = F.variant_get(wrapped, "$[0]", "variant")
     alone = F.variant_get(wrapped, "$[1]", "variant").isNull()
-    in_object = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull()
+    # Only text with an object's end before a "]" can hide more behind the array's end.
+    in_object = (~text.rlike(r"\}\s*\]")
+                 | F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull())
     looks_like_object = text.rlike(r"^\s*\{")
     return F.when(looks_like_object & alone & in_object, first)
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Parsing is CPU-bound: when the input has fewer partitions than the
-    cluster has cores (a few large files), deal its rows out round-robin."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def with_record(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse each line once and type every known key once.
 
@@ -100,7 +93,7 @@ def with_record(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Types and values are plain columns, not structs: the optimizer would
     inline a struct into every field access and repeat its work.
     """
-    parsed = spread(lines).withColumn(RECORD, single_object(line_col))
+    parsed = lines.withColumn(RECORD, single_object(line_col))
     fields = parsed.withColumn(FIELDS, F.try_variant_get(F.col(RECORD), "$", _FIELD_STRUCT))
     f = F.col(FIELDS)
     types = fields.select("*", *[F.schema_of_variant(f[k]).alias(TYPES + k) for k in WIRE_KEYS])

@@ -12,13 +12,14 @@ from ridegrid.operators.filters import filter_recent
 
 # Saved map viewport of the dashboard (degrees): south, north, west, east.
 MAP_VIEWPORT = (40.9799, 41.11247, 28.82813, 29.0918)
+Viewport = tuple[float, float, float, float]
 
 
 def alert_histogram(recent: DataFrame, interval_s: int = 30) -> DataFrame:
     """Documents per epoch-aligned bucket; empty buckets have no row."""
     width = interval_s * 1_000_000
     micros = F.unix_micros("timestamp")
-    start = F.timestamp_micros(F.floor(micros / F.lit(width)).cast("long") * F.lit(width))
+    start = F.timestamp_micros(micros - F.pmod(micros, F.lit(width)))
     return (recent.filter(F.col("timestamp").isNotNull())
             .groupBy(start.alias("bucket_start"))
             .agg(F.count(F.lit(1)).alias("alert_count")))
@@ -35,8 +36,7 @@ def alert_type_share(recent: DataFrame, k: int = 5) -> DataFrame:
                       round_ratio(F.col("alert_count") * 100, shown, 5, 2).alias("pct"))
 
 
-def alert_map_points(recent: DataFrame, viewport: tuple[float, float, float, float] = MAP_VIEWPORT
-                     ) -> DataFrame:
+def alert_map_points(recent: DataFrame, viewport: Viewport = MAP_VIEWPORT) -> DataFrame:
     """Documents inside the map viewport as labelled points (null location drops)."""
     south, north, west, east = viewport
     lat, lon = F.col("location.lat"), F.col("location.lon")
@@ -46,18 +46,18 @@ def alert_map_points(recent: DataFrame, viewport: tuple[float, float, float, flo
                     lat.alias("lat"), lon.alias("lon")))
 
 
-def dashboard_panels(alerts: DataFrame, now: dt.datetime | str, lookback: dt.timedelta,
-                     interval_s: int = 30, k: int = 5) -> dict[str, DataFrame]:
+def dashboard_panels(alerts: DataFrame, now: dt.datetime | str, lookback: dt.timedelta | int,
+                     interval_s: int = 30, k: int = 5, viewport: Viewport = MAP_VIEWPORT) -> dict[str, DataFrame]:
     recent = filter_recent(alerts, now, lookback)
     return {"alert_histogram": alert_histogram(recent, interval_s),
             "alert_type_share": alert_type_share(recent, k),
-            "alert_map_points": alert_map_points(recent)}
+            "alert_map_points": alert_map_points(recent, viewport)}
 
 
-def dashboard_table(alerts: DataFrame, now: dt.datetime | str, lookback: dt.timedelta,
-                    interval_s: int = 30, k: int = 5) -> DataFrame:
+def dashboard_table(alerts: DataFrame, now: dt.datetime | str, lookback: dt.timedelta | int,
+                    interval_s: int = 30, k: int = 5, viewport: Viewport = MAP_VIEWPORT) -> DataFrame:
     """All three panels of one refresh as one table, tagged by ``panel``."""
-    panels = dashboard_panels(alerts, now, lookback, interval_s, k)
+    panels = dashboard_panels(alerts, now, lookback, interval_s, k, viewport)
     out = None
     for name, df in panels.items():
         tagged = df.withColumn("panel", F.lit(name))

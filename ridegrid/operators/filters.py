@@ -26,9 +26,14 @@ def filter_riding(telemetry: DataFrame, located: bool = False) -> DataFrame:
 
 
 def filter_recent(alerts: DataFrame, now: dt.datetime | str,
-                  lookback: dt.timedelta = dt.timedelta(minutes=15),
+                  lookback: dt.timedelta | int = dt.timedelta(minutes=15),
                   column: str = "timestamp") -> DataFrame:
-    """Documents in the trailing range ``[now - lookback, now]`` (both ends in)."""
+    """Documents in the trailing range ``[now - lookback, now]`` (both ends in).
+
+    ``lookback`` is a duration or a number of seconds.
+    """
+    if not isinstance(lookback, dt.timedelta):
+        lookback = dt.timedelta(seconds=lookback)
     end = to_utc_micros(now)
     start = end - int(lookback / dt.timedelta(microseconds=1))
     c = F.col(column)

@@ -3,7 +3,7 @@
 Every function takes a DataFrame of raw lines with columns ``file_name``,
 ``line_no`` and ``line`` (the landed JSONL files, one row per line) and is a
 narrow, per-row plan, except ``earliest_per_event`` and
-``insert_new_readings``, which shuffle on ``event_id`` only.
+``earliest_per_event``, which shuffle on ``event_id`` only.
 """
 
 from __future__ import annotations
@@ -147,17 +147,6 @@ def earliest_per_event(readings: DataFrame) -> DataFrame:
             .select("_first.*"))
 
 
-def insert_new_readings(readings: DataFrame, known_event_ids: DataFrame) -> DataFrame:
-    """Readings to append: the earliest line per event_id not already stored.
-
-    ``known_event_ids`` holds the event_id of stored telemetry (or only the
-    stored ids that occur among ``readings``, see ``plans.ingest``).
-    """
-    first = earliest_per_event(readings)
-    return first.join(known_event_ids.select("event_id"), "event_id", "left_anti") \
-        .select(*TELEMETRY_COLUMNS)
-
-
 # Reference SQL (DuckDB) of the line reader.
 READ_LOG_LINES_SQL = r"""
 SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS line

@@ -16,16 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.operators import alerts as alert_ops
-from ridegrid.operators import dashboard, filters, ingest, quality, rollups
+from ridegrid.operators import dashboard, filters, ingest, quality, rollups, vehicles
 from ridegrid.plans import ingest as ingest_plan
 from ridegrid.plans import nightly
 from ridegrid.schemas import (ALERT_COLUMNS, HOTSPOT_COLUMNS, REVENUE_COLUMNS,
                               TELEMETRY_COLUMNS, TRIP_COLUMNS, WIRE_COLUMNS, WIRE_RECORD)
-from ridegrid.session import new_work_dir, use_utc
+from ridegrid.session import apply_job_settings, new_work_dir
 from ridegrid.sources.logs import write_wire_jsonl
 from ridegrid.sources.tables import FleetStore, read_table, table_stream
 from ridegrid.streaming import counters
 from ridegrid.streaming import ingest as stream_ingest
+from ridegrid.streaming.resume import ingest_with_restart
 
 LOAD_TIME = "2026-03-16T06:00:00+00:00"
 DASHBOARD_NOW = "2026-03-13T00:00:00+00:00"
@@ -33,13 +34,13 @@ DASHBOARD_LOOKBACK = dt.timedelta(days=1)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    use_utc(spark)
+    apply_job_settings(spark)
     return read_table(spark, data_dir, name)
 
 
 def seeded_store(spark: SparkSession, data_dir: str, purpose: str, seed: list[str]) -> FleetStore:
     """A fresh store below the checkpoint folder, seeded from ``data_dir``."""
-    use_utc(spark)
+    apply_job_settings(spark)
     return FleetStore(spark, new_work_dir(spark, purpose)).load_from(data_dir, seed)
 
 
@@ -102,29 +103,53 @@ def _recent(spark: SparkSession, data_dir: str, now: str, lookback: dt.timedelta
 
 
 def recent_alerts(spark: SparkSession, data_dir: str, now: str = DASHBOARD_NOW,
-                  lookback: dt.timedelta = DASHBOARD_LOOKBACK) -> DataFrame:
+                  lookback: dt.timedelta | int = DASHBOARD_LOOKBACK) -> DataFrame:
     return _recent(spark, data_dir, now, lookback).select(*ALERT_COLUMNS)
 
 
 def alert_map_points(spark: SparkSession, data_dir: str, now: str = DASHBOARD_NOW,
-                     lookback: dt.timedelta = DASHBOARD_LOOKBACK) -> DataFrame:
-    return dashboard.alert_map_points(_recent(spark, data_dir, now, lookback))
+                     lookback: dt.timedelta | int = DASHBOARD_LOOKBACK,
+                     viewport: dashboard.Viewport = dashboard.MAP_VIEWPORT) -> DataFrame:
+    return dashboard.alert_map_points(_recent(spark, data_dir, now, lookback), viewport)
 
 
 def alert_histogram(spark: SparkSession, data_dir: str, now: str = DASHBOARD_NOW,
-                    lookback: dt.timedelta = DASHBOARD_LOOKBACK, interval_s: int = 30) -> DataFrame:
+                    lookback: dt.timedelta | int = DASHBOARD_LOOKBACK, interval_s: int = 30) -> DataFrame:
     return dashboard.alert_histogram(_recent(spark, data_dir, now, lookback), interval_s)
 
 
 def alert_type_share(spark: SparkSession, data_dir: str, now: str = DASHBOARD_NOW,
-                     lookback: dt.timedelta = DASHBOARD_LOOKBACK, k: int = 5) -> DataFrame:
+                     lookback: dt.timedelta | int = DASHBOARD_LOOKBACK, k: int = 5) -> DataFrame:
     return dashboard.alert_type_share(_recent(spark, data_dir, now, lookback), k)
 
 
 def alert_dashboard(spark: SparkSession, data_dir: str, now: str = DASHBOARD_NOW,
-                    lookback: dt.timedelta = DASHBOARD_LOOKBACK) -> DataFrame:
+                    lookback: dt.timedelta | int = DASHBOARD_LOOKBACK, interval_s: int = 30, k: int = 5,
+                    viewport: dashboard.Viewport = dashboard.MAP_VIEWPORT) -> DataFrame:
     """The three panels for one time range, as one table tagged by ``panel``."""
-    return dashboard.dashboard_table(_table(spark, data_dir, "alerts"), now, lookback)
+    return dashboard.dashboard_table(_table(spark, data_dir, "alerts"), now, lookback, interval_s, k, viewport)
+
+
+def alert_incidents(spark: SparkSession, data_dir: str, gap: dt.timedelta | int = dt.timedelta(minutes=30)) -> DataFrame:
+    return vehicles.alert_incidents(_table(spark, data_dir, "alerts"), gap)
+
+
+def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vehicles.alert_latency(_table(spark, data_dir, "alerts"), _table(spark, data_dir, "alert_arrivals"))
+
+
+# ------------------------------------------------------------------ vehicles
+
+def vehicle_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vehicles.vehicle_health_daily(_table(spark, data_dir, "telemetry"))
+
+
+def fleet_status(spark: SparkSession, data_dir: str, now: str = DASHBOARD_NOW) -> DataFrame:
+    return vehicles.fleet_status(_table(spark, data_dir, "telemetry"), now)
+
+
+def trip_flow_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vehicles.trip_flow_by_cell(_table(spark, data_dir, "telemetry"))
 
 
 # ------------------------------------------------------------------ raw log lines
@@ -321,6 +346,13 @@ def stream_dual_write(spark: SparkSession, data_dir: str, now: str = LOAD_TIME)
     return store.read("telemetry")
 
 
+def stream_resume(spark: SparkSession, data_dir: str, now: str = LOAD_TIME) -> DataFrame:
+    """Stored telemetry after streaming the log in with a stop and a restart."""
+    store = seeded_store(spark, data_dir, "resume", ["telemetry", "alerts"])
+    ingest_with_restart(_table(spark, data_dir, "wire_lines"), store, now)
+    return store.read("telemetry")
+
+
 def stream_alert_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert documents the routing stream added to the alert store."""
     store = seeded_store(spark, data_dir, "stream-alerts", ["alerts"])

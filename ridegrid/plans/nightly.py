@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from ridegrid.functions.scalar import as_date, instant, utc_date
 from ridegrid.operators import rollups
 from ridegrid.operators.merge import keyed_merge
-from ridegrid.plans.ingest import BROADCAST_KEY_LIMIT
 from ridegrid.schemas import HOTSPOT_COLUMNS, HOTSPOT_KEY, REVENUE_COLUMNS, TRIP_COLUMNS
+from ridegrid.session import new_work_dir
 from ridegrid.sources.tables import FleetStore
 
 TRIP_MEASURES = ["ended_at", "distance_km", "duration_min", "revenue_tl"]
@@ -58,27 +58,22 @@ def assert_no_shared_trip_ids(bills: DataFrame) -> None:
 
 
 def upsert_trips(store: FleetStore, bills: DataFrame, now: dt.datetime | str,
-                 checked: bool = False, bill_count: int | None = None) -> None:
-    """Merge one day's bills into stored trips (vehicle, start, creation kept).
-
-    ``bill_count`` may give the number of bills when it is already known.
-    """
+                 checked: bool = False) -> None:
+    """Merge one day's bills into stored trips (vehicle, start, creation kept)."""
     if not checked:
         assert_no_shared_trip_ids(bills)
     stored = store.read("trips", with_partition=True)
-    billed_ids = bills.select("trip_id")
-    # One day's trip ids, broadcast to the scan of the stored id column when
-    # their number is within the limit (the stored table is never shuffled).
-    if (bill_count if bill_count is not None else bills.count()) <= BROADCAST_KEY_LIMIT:
-        billed_ids = F.broadcast(billed_ids)
     # Partitions to rewrite: where re-billed trips live, and the new trips' days.
-    touched = (stored.select("trip_id", "start_date").join(billed_ids, "trip_id", "left_semi")
+    touched = (stored.select("trip_id", "start_date").join(bills.select("trip_id"), "trip_id", "left_semi")
                .select("start_date")
                .unionByName(bills.select(utc_date("started_at").alias("start_date")))
                .distinct())
     # ``touched`` holds at most one row per calendar day, a proven small bound.
-    stored_touched = stored.join(F.broadcast(touched), "start_date", "left_semi") \
-        .select(*TRIP_COLUMNS)
+    # Trips stored without a start have a partition of their own, which no equality finds.
+    dated = stored.join(F.broadcast(touched), "start_date", "left_semi")
+    undated = stored.filter(F.col("start_date").isNull()).join(
+        F.broadcast(touched.select(F.col("start_date").alias("_day"))), F.col("start_date").eqNullSafe(F.col("_day")), "left_semi")
+    stored_touched = dated.unionByName(undated).select(*TRIP_COLUMNS)
     merged = keyed_merge(stored_touched, bills.select(*TRIP_COLUMNS[:-1]), ["trip_id"],
                          TRIP_MEASURES, TRIP_COLUMNS, {"created_at": instant(now)})
     store.overwrite_partitions("trips", merged)
@@ -107,7 +102,7 @@ def daily_summary(store: FleetStore, telemetry: DataFrame, report_date: dt.date
                   now: dt.datetime | str | None = None,
                   day_bills: DataFrame | None = None,
                   day_cells: DataFrame | None = None,
-                  checked: bool = False, bill_count: int | None = None) -> None:
+                  checked: bool = False) -> None:
     """Run the nightly job for one report day.
 
     ``day_bills`` / ``day_cells`` may be given precomputed (the replay
@@ -123,12 +118,19 @@ def daily_summary(store: FleetStore, telemetry: DataFrame, report_date: dt.date
     else:
         bills = day_bills
     bills = bills.select(*TRIP_COLUMNS[:-1])
-    upsert_trips(store, bills, now, checked=checked, bill_count=bill_count)
+    upsert_trips(store, bills, now, checked=checked)
     cells = day_cells if day_cells is not None else rollups.hotspot_cells(telemetry, day)
     upsert_hotspots(store, cells, day)
     upsert_revenue(store, day, now)
 
 
+def _saved_by_day(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once, partitioned so that each night reads its own day only."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.repartition("report_date").write.partitionBy("report_date").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def daily_summary_replay(store: FleetStore, telemetry: DataFrame,
                          first_day: dt.date | str, last_day: dt.date | str) -> None:
     """Re-run the nightly job for each day from ``first_day`` to ``last_day``,
@@ -140,8 +142,8 @@ def daily_summary_replay(store: FleetStore, telemetry: DataFrame,
     start, end = as_date(first_day), as_date(last_day)
     lo, hi = instant(start), instant(end + dt.timedelta(days=1))
     in_range = telemetry.filter((F.col("ts") >= lo) & (F.col("ts") < hi))
-    parts = rollups.trip_day_parts(in_range).checkpoint(eager=True)
-    cells = rollups.hotspots_range(in_range).checkpoint(eager=True)
+    parts = _saved_by_day(rollups.trip_day_parts(in_range), "replay-parts")
+    cells = _saved_by_day(rollups.hotspots_range(in_range), "replay-cells")
     # Every night's check at once, before the first write: the saved parts
     # hold one row per (trip, vehicle, day).
     shared = (parts.groupBy("report_date", "trip_id").count().filter(F.col("count") > 1)
@@ -149,14 +151,12 @@ def daily_summary_replay(store: FleetStore, telemetry: DataFrame,
     if shared:
         ids = ", ".join(f"{r.trip_id} ({r.report_date})" for r in shared)
         raise SharedTripIdError(f"trip ids billed on more than one vehicle: {ids}")
-    # Bills per night: one row per calendar day.
-    counts = {r.report_date: r["count"] for r in parts.groupBy("report_date").count().collect()}
     day = start
     while day <= end:
         daily_summary(store, telemetry, day,
                       day_bills=parts.filter(F.col("report_date") == F.lit(day)),
                       day_cells=cells.filter(F.col("report_date") == F.lit(day)),
-                      checked=True, bill_count=counts.get(day, 0))
+                      checked=True)
         day += dt.timedelta(days=1)
 
 

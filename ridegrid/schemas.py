@@ -119,18 +119,25 @@ ALERT_COUNTS = T.StructType([
 ])
 
 # Live hotspot cells: a HyperLogLog sketch of the trip ids seen in the cell
-# that day, the exact speed sum in hundredths, and the last stream batch
-# merged into the row (which makes a replayed batch a no-op).
+# that day, the exact speed sum in hundredths, and the stream run and batch
+# last merged into the row (which makes a replayed batch a no-op).
 HOTSPOT_SKETCHES = T.StructType([
     T.StructField("report_date", T.DateType()),
     T.StructField("grid_lat", T.DecimalType(8, 5)),
     T.StructField("grid_lon", T.DecimalType(8, 5)),
     T.StructField("trips_sketch", T.BinaryType()),
     T.StructField("speed_cents", T.LongType()),
+    T.StructField("last_run", T.StringType()),
     T.StructField("last_batch", T.LongType()),
 ])
 
+ALERT_ARRIVALS = T.StructType([
+    T.StructField("event_id", T.StringType()),
+    T.StructField("arrived_at", T.TimestampType()),
+])
+
 TABLE_SCHEMAS = {
+    "alert_arrivals": ALERT_ARRIVALS,
     "telemetry": TELEMETRY,
     "alerts": ALERTS,
     "wire_lines": WIRE_LINES,

@@ -61,6 +61,7 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/ridegrid/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Jobs report UTC days and print UTC times."""
+def apply_job_settings(spark: SparkSession) -> None:
+    """Jobs report UTC days and print UTC times; a raw record may repeat a key (the last one counts)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -7,11 +7,13 @@
   HyperLogLog sketch of trip ids per (day, cell) and the exact speed sum,
   and merges them into a keyed table of sketches. Sketches union, so no
   streaming state is needed and a reading arriving days late still updates
-  its own day; the row's last merged batch id makes a replay a no-op.
+  its own day; the row's last merged run and batch make a replay a no-op.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -74,33 +76,33 @@ def hotspot_sketch_delta(telemetry: DataFrame) -> DataFrame:
                  F.sum("cents").alias("speed_cents")))
 
 
-def merge_hotspot_sketches(store: FleetStore, delta: DataFrame, batch_id: int) -> None:
+def merge_hotspot_sketches(store: FleetStore, delta: DataFrame, run: str, batch_id: int) -> None:
     """Merge one batch's sketches into the stored cells of the days it touches.
 
     Stored and new rows are tagged, unioned and grouped on (day, cell): one
-    shuffle. A cell already merged with this batch id (a replayed batch)
-    keeps its stored row.
+    shuffle. A cell last merged with this batch of this run (a replayed batch)
+    keeps its stored row; a stream begun anew counts its batches from 0 again.
     """
     key = ["report_date", "grid_lat", "grid_lon"]
     stored = _touched(store, "hotspot_sketches", delta, F.col("report_date")).select(
-        *key, "trips_sketch", "speed_cents", "last_batch", F.lit(0).alias("_new"))
+        *key, "trips_sketch", "speed_cents", F.struct("last_run", "last_batch").alias("_last"), F.lit(0).alias("_new"))
     new = delta.select(*key, "trips_sketch", "speed_cents",
-                       F.lit(None).cast("long").alias("last_batch"), F.lit(1).alias("_new"))
+                       F.lit(None).cast("struct<last_run: string, last_batch: bigint>").alias("_last"), F.lit(1).alias("_new"))
     grouped = stored.unionByName(new).groupBy(*key).agg(
         F.max("_new").alias("_has_new"),
-        F.max("last_batch").alias("_stored_batch"),
+        F.max("_last").alias("_last"),
         F.hll_union_agg("trips_sketch", True).alias("_all_sketch"),
         F.sum("speed_cents").alias("_all_cents"),
         F.min_by("trips_sketch", F.col("_new")).alias("_stored_sketch"),
         F.min_by("speed_cents", F.col("_new")).alias("_stored_cents"))
-    applied = F.coalesce(F.col("_stored_batch") >= F.lit(batch_id), F.lit(False))
+    applied = F.coalesce((F.col("_last.last_run") == run) & (F.col("_last.last_batch") == batch_id), F.lit(False))
     fresh = (F.col("_has_new") == 1) & ~applied
     merged = grouped.select(
         *key,
         F.when(fresh, F.col("_all_sketch")).otherwise(F.col("_stored_sketch")).alias("trips_sketch"),
         F.when(fresh, F.col("_all_cents")).otherwise(F.col("_stored_cents")).alias("speed_cents"),
-        F.when(fresh, F.lit(batch_id).cast("long")).otherwise(F.col("_stored_batch"))
-        .alias("last_batch"))
+        F.when(fresh, F.lit(run)).otherwise(F.col("_last.last_run")).alias("last_run"),
+        F.when(fresh, F.lit(batch_id).cast("long")).otherwise(F.col("_last.last_batch")).alias("last_batch"))
     store.overwrite_partitions("hotspot_sketches", merged.select(*HOTSPOT_SKETCHES.fieldNames()))
 
 
@@ -108,10 +110,15 @@ def start_hotspots_approx(telemetry: DataFrame, store: FleetStore, checkpoint: s
                           available_now: bool = False, processing_time: str = "1 second"
                           ) -> StreamingQuery:
     """Keep daily grid hotspots current from streamed readings."""
+    @cache
+    def run() -> str:
+        """The stream's id, which Spark keeps in its checkpoint across restarts."""
+        return store.spark.read.text(f"{checkpoint}/progress/metadata").first()[0]
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         delta = hotspot_sketch_delta(batch).persist()
         if not delta.isEmpty():
-            merge_hotspot_sketches(store, delta, batch_id)
+            merge_hotspot_sketches(store, delta, run(), batch_id)
         delta.unpersist()
 
     writer = (telemetry.writeStream.foreachBatch(merge)

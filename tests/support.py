@@ -9,7 +9,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["telemetry", "wire_lines", "alerts", "trips", "daily_hotspots", "daily_revenue"]
+TABLES = ["telemetry", "wire_lines", "alerts", "trips", "daily_hotspots", "daily_revenue",
+          "alert_arrivals"]
 
 
 def data_root() -> str:

@@ -82,7 +82,7 @@ def test_hotspot_sketches_over_several_batches_and_replay(spark):
 
     # Re-applying the last batch (as after a failure) changes nothing.
     before = spark_rows(store.read("hotspot_sketches"))
-    last = max(r.last_batch for r in store.read("hotspot_sketches").collect())
+    run, last = max((r.last_run, r.last_batch) for r in store.read("hotspot_sketches").collect())
     delta = counters.hotspot_sketch_delta(spark.read.parquet(f"{folder}/part-2"))
-    counters.merge_hotspot_sketches(store, delta, last)
+    counters.merge_hotspot_sketches(store, delta, run, last)
     assert spark_rows(store.read("hotspot_sketches")) == before

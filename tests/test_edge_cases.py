@@ -252,10 +252,7 @@ def test_duplicate_event_first_line_wins(spark):
     lines = lines_df(spark, [GOOD, second])
     readings = ingest.readings_of(ingest.checked_lines(lines), "2026-03-16T06:00:00+00:00",
                                   keep_order=True)
-    stored = spark.createDataFrame([("other",)], "event_id string")
-    r = one(ingest.insert_new_readings(readings, stored))
-    assert r.speed_kmh == D("12.35")
-    assert ingest.insert_new_readings(readings, spark.createDataFrame([("e1",)], "event_id string")).isEmpty()
+    assert one(ingest.earliest_per_event(readings)).speed_kmh == D("12.35")
 
 
 def test_replay_fails_before_any_write_on_a_shared_trip_id(spark):

@@ -116,3 +116,41 @@ def test_table_stream_reads_a_folder_table(spark):
              .option("checkpointLocation", new_work_dir(spark, "ck")).start())
     query.awaitTermination()
     assert spark.table("folder_table_alerts").count() == read_table(spark, d, "alerts").count()
+
+
+def test_stopped_and_resumed_stream_equals_the_batch_load(spark):
+    from ridegrid.plans import ingest as load
+    from ridegrid.session import new_work_dir
+    from ridegrid.streaming.resume import ingest_with_restart
+
+    d = data_dir(FOLDER)
+    stores = [jobs.seeded_store(spark, d, name, ["telemetry", "alerts"]) for name in ("resumed", "batch")]
+    log = jobs.read_table(spark, d, "wire_lines")
+    ingest_with_restart(log, stores[0], jobs.LOAD_TIME, lines_per_batch=1500)
+    load.load_lines(spark, stores[1], log, new_work_dir(spark, "stage"), jobs.LOAD_TIME)
+    for table in ("telemetry", "alerts", "rejects"):
+        resumed, batch = (spark_rows(s.read(table)) for s in stores)
+        assert resumed == batch, table
+
+
+def test_event_sent_again_with_another_day_is_stored_once(spark):
+    """Also over 2,000 reading days in one batch, as after a faulty clock."""
+    import datetime as dt
+
+    from ridegrid.schemas import WIRE_LINES
+    from ridegrid.session import new_work_dir
+    from ridegrid.sources.tables import FleetStore
+    from ridegrid.streaming.ingest import ingest_batch
+    from tests.test_edge_cases import GOOD
+
+    store = FleetStore(spark, new_work_dir(spark, "repeated"))
+    day = "2026-03-12"
+    assert day in GOOD
+    dates = [(dt.date(2020, 1, 1) + dt.timedelta(days=i)).isoformat() for i in range(2000)]
+    batches = [[GOOD], [GOOD.replace(day, "2026-03-11"), *(GOOD.replace(day, d).replace('"e1"', f'"d{d}"') for d in dates)]]
+    for i, batch in enumerate(batches):
+        rows = [(f"unit-{i}.jsonl", n + 1, line) for n, line in enumerate(batch)]
+        ingest_batch(spark, store, spark.createDataFrame(rows, WIRE_LINES).coalesce(1), new_work_dir(spark, "stage"), jobs.LOAD_TIME)
+    for table in ("telemetry", "alerts"):
+        ids = [r.event_id for r in store.read(table).select("event_id").collect()]
+        assert len(ids) == len(set(ids)) == 2001
