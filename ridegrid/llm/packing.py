@@ -6,11 +6,13 @@ bounded number of tokens at a time and packs them as one block.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -111,6 +113,9 @@ _WHITE_SPACE = re.compile(f"[^\\S{SEPARATORS}]+")
 
 
 def _words(text: str) -> list[str]:
+    """The text's words, in lower case as the tokenizer has them."""
+    if "\u03a3" not in text:  # its lower case depends on its place, which the tokenizer ignores
+        text = text.lower()
     if any(c in text for c in SEPARATORS):
         return [w for w in _WHITE_SPACE.split(text) if w]
     return text.split()
@@ -119,30 +124,57 @@ def _words(text: str) -> list[str]:
 class WordEncoder:
     """Token ids of whole texts, as little-endian 32-bit integers.
 
-    The tokenizer splits at white space before anything else, so a text's ids
-    are those of its words in a row, and each distinct word is encoded once.
-    The memory of words is emptied when it reaches ``max_words``.
+    For tokenizers that split at white space before anything else, ignore case
+    and mark the end of each word. A text's ids are then those of its words in a
+    row, and each distinct word is encoded once. Words of letters alone go to the
+    tokenizer many at a time, as their ends can be told from the ids. The memory
+    of words is emptied when it reaches ``max_words``.
     """
 
-    def __init__(self, definition: str, max_words: int = 1_000_000):
+    def __init__(self, definition: str, max_words: int = 1_000_000, together: int = 256):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.max_words = max_words
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.max_words, self.together = max_words, together
         self.known: dict[str, bytes] = {}
 
+    def _learn_letters(self, words: list[str]) -> None:
+        groups = [words[i:i + self.together] for i in range(0, len(words), self.together)]
+        for group, coded in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(coded.ids, "<u4")
+            ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * ID_BYTES).tolist()
+            data, start = ids.tobytes(), 0
+            for word, end in zip(group, ends, strict=True):
+                self.known[word] = data[start:end]
+                start = end
+
+    def _learn(self, words: set[str]) -> None:
+        cased = {w for w in words if w != w.lower()}
+        letters = {w for w in words - cased if w.isalpha()}
+        # A full stop or comma after letters is a token of its own.
+        marked = {w for w in words - letters - cased if w[-1] in ".," and w[:-1].isalpha()}
+        others = list((words - letters - marked) | {".", ","})
+        self._learn_letters(list(letters | {w[:-1] for w in marked} - self.known.keys()))
+        for word, coded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[word] = np.array(coded.ids, "<u4").tobytes()
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
+
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         split = [_words(t) for t in texts]
         if len(self.known) > self.max_words:
             self.known.clear()
-        new = list(set(chain.from_iterable(split)) - self.known.keys())
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = b"".join(i.to_bytes(ID_BYTES, "little") for i in coded.ids)
+        if new := set(chain.from_iterable(split)) - self.known.keys():
+            self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
 def _worker_encoder(definition: str) -> WordEncoder:
-    """One encoder for all tasks that a Python worker runs."""
+    """One encoder for all tasks that a Python worker runs; they already fill the machine's cores."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(definition)
 
 
