@@ -4,7 +4,8 @@ Equal lines are grouped by a 128-bit digest. Lines that differ in one word
 (changed, added or dropped) are found by their deletion neighbourhood: every
 line emits itself without each of its words, and near lines emit an equal
 variant. Half of a line is untouched by a single change, so only lines that
-share a half with another line emit variants; no near pair is lost by that.
+share a half with another line emit variants, without a word of the other half;
+no near pair is lost by that.
 
 Within a group of lines that agree but for the word at one place, all are near
 each other. Each then looks at the earliest alone, so no pairs are listed.
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.llm.batches import map_slices
+from ridegrid.llm.joins import broadcast_if_small
 from ridegrid.session import checkpoint_root
 
 MIN_WORDS = 3
@@ -32,6 +34,7 @@ BASE_INVERSE = pow(BASE, -1, PRIME)
 LINES_SCHEMA = ("doc_id bigint, version bigint, line_no int, digest binary, "
                 "half1 bigint, half2 bigint, half3 bigint, half4 bigint")
 PLACE = ["doc_id", "version", "line_no"]
+PLACE_TYPE = "struct<doc_id: bigint, version: bigint, line_no: int>"
 
 
 def _half(words: list[str], keep: int, side: int) -> int:
@@ -53,8 +56,11 @@ def halves(words: list[str]) -> list[int | None]:
     return keys + ([None, None] if own == shorter else [_half(words, shorter, 0), _half(words, shorter, 1)])
 
 
-def variants(words: list[str]) -> Iterator[tuple[int, int]]:
-    """(place, key) of the line without the word at each place; the whole line at place -1."""
+def variants(words: list[str], front: bool = False, back: bool = False) -> Iterator[tuple[int, int]]:
+    """(place, key) of the line without the word at each place; the whole line at place -1.
+
+    If only the ``front`` or ``back`` half is shared, places in it are left out.
+    """
     hashes = [xxhash.xxh64_intdigest(w) % PRIME for w in words]
     terms, power = [], 1
     for h in hashes:
@@ -62,9 +68,11 @@ def variants(words: list[str]) -> Iterator[tuple[int, int]]:
         power = power * BASE % PRIME
     total = sum(terms) % PRIME
     yield -1, total
-    before = 0
+    before, half = 0, (len(words) - 2) // 2
+    first, last = half if front and not back else 0, len(words) - (half if back and not front else 0)
     for place, term in enumerate(terms):
-        yield place, (before + (total - before - term) * BASE_INVERSE) % PRIME
+        if first <= place < last:
+            yield place, (before + (total - before - term) * BASE_INVERSE) % PRIME
         before += term
 
 
@@ -89,30 +97,32 @@ def _lines(ids: list, versions: list, texts: list) -> Iterator[tuple]:
 
 def _near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Places of distinct lines that have an earlier line one word away."""
-    key = F.explode(F.array_compact(F.array("half1", "half2", "half3", "half4"))).alias("half")
-    keyed = distinct.select("first", key)
+    halves_of_line = F.posexplode(F.array("half1", "half2", "half3", "half4")).alias("side", "half")
+    keyed = distinct.select("first", halves_of_line).filter("half is not null")
     shared = keyed.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1").select("half")
-    places = keyed.join(shared, "half").select("first").distinct()
-    wanted = places.groupBy("first.doc_id", "first.version").agg(F.sort_array(F.collect_list("first.line_no")).alias("wanted"))
+    places = keyed.join(shared, "half").groupBy("first").agg(
+        F.max(F.col("side") % 2 == 0).alias("front"), F.max(F.col("side") % 2 == 1).alias("back")).checkpoint()
+    wanted = places.groupBy("first.doc_id", "first.version").agg(
+        F.collect_list(F.struct("first.line_no", "front", "back")).alias("wanted"))
 
-    def rows(ids, versions, numbers, texts):
-        for doc_id, version, chosen, text in zip(ids, versions, numbers, texts):
+    def rows(ids, versions, chosen, texts):
+        for doc_id, version, of_doc, text in zip(ids, versions, chosen, texts):
             lines = text.split("\n")
-            for line_no in chosen:
-                yield (doc_id, version, line_no), lines[line_no]
+            for c in of_doc:
+                yield (doc_id, version, c["line_no"]), c["front"], c["back"], lines[c["line_no"]]
 
     lines = map_slices(
-        docs.join(wanted, ["doc_id", "version"]).select("doc_id", "version", "wanted", "text"), rows,
-        "place struct<doc_id: bigint, version: bigint, line_no: int>, line string").distinct().checkpoint()
+        docs.join(broadcast_if_small(wanted, places.count()), ["doc_id", "version"])
+        .select("doc_id", "version", "wanted", "text"), rows,
+        f"place {PLACE_TYPE}, front boolean, back boolean, line string").dropDuplicates(["place"]).checkpoint()
 
-    def emit(places, texts):
-        for place, text in zip(places, texts):
+    def emit(places, fronts, backs, texts):
+        for place, front, back, text in zip(places, fronts, backs, texts):
             words = text.split()
-            for at, variant in variants(words):
+            for at, variant in variants(words, front, back):
                 yield variant, len(words), at, place
 
-    emitted = map_slices(lines, emit, "variant bigint, words int, at int, "
-                                      "place struct<doc_id: bigint, version: bigint, line_no: int>").checkpoint()
+    emitted = map_slices(lines, emit, f"variant bigint, words int, at int, place {PLACE_TYPE}").checkpoint()
     dropped = emitted.filter("at >= 0")
     # Lines equal but for the word at one place: each against the earliest.
     same_place = ["variant", "words", "at"]
@@ -123,14 +133,14 @@ def _near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     longer = dropped.join(whole, "variant").select(
         F.greatest("place", "other").alias("place"), F.least("place", "other").alias("other"))
     pairs = changed.union(longer).filter("place <> other").distinct()
-    texts = pairs.join(lines, "place").join(
+    texts = pairs.join(lines.select("place", "line"), "place").join(
         lines.select(F.col("place").alias("other"), F.col("line").alias("other_line")), "other")
 
     def verify(places, ours, theirs):
         return ((p,) for p, a, b in zip(places, ours, theirs) if within_one_word(a, b))
 
     return map_slices(texts.select("place", "line", "other_line"), verify,
-                      "place struct<doc_id: bigint, version: bigint, line_no: int>").distinct()
+                      f"place {PLACE_TYPE}").distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -146,7 +156,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
               .filter("copies > 1 or near").select("digest", "first", F.coalesce("near", F.lit(False)).alias("near")))
     return (lines.select("digest", *PLACE).join(judged, "digest")
             .filter(F.col("near") | (F.struct(*PLACE) != F.col("first")))
-            .groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("repeated")))
+            .groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("repeated")).checkpoint())
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -164,7 +174,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     own = docs.columns
     found = repeated_lines(docs).select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"),
                                         F.col("repeated").alias("_repeated"))
-    joined = docs.join(found, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left")
+    numbers = found.agg(F.sum(F.size("_repeated"))).first()[0] or 0
+    joined = docs.join(broadcast_if_small(found, numbers), (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left")
     lines = F.split("text", "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_repeated"))
     text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(
