@@ -14,11 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridegrid.llm.joins import broadcast_if_small
 from ridegrid.session import checkpoint_root
 
 SHINGLE_WORDS = 5
-# Rows of two or three short columns; 32 bytes a row keep a broadcast under 64 MB.
-BROADCAST_ROWS = 2_000_000
 
 
 def _words(text: Column) -> Column:
@@ -40,11 +39,6 @@ def _hashed() -> Column:
     return F.xxhash64(*(f"w{i}" for i in range(SHINGLE_WORDS)))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Marked for broadcast if it is counted to be small; else joined by a shuffle."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id``, ``item_id``, ``item_shingles``, ``shared`` and ``containment`` of every leak.
 
@@ -67,16 +61,16 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -
     sketches = sizes.select("item_id", F.explode(sketch).alias("hash")).checkpoint()
 
     positions = _shingles(docs, "doc_id")
-    candidates = (positions.select("doc_id", _hashed().alias("hash")).join(_small(sketches), "hash")
+    candidates = (positions.select("doc_id", _hashed().alias("hash")).join(broadcast_if_small(sketches), "hash")
                   .select("doc_id", "item_id").distinct().checkpoint())
 
-    nominated = docs.join(_small(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
+    nominated = docs.join(broadcast_if_small(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
     held = (_shingles(nominated, "doc_id")
             .select("doc_id", F.concat_ws(" ", *(f"w{i}" for i in range(SHINGLE_WORDS))).alias("shingle"))
-            .join(_small(texts), "shingle").select("doc_id", "item_id", "shingle").distinct()
+            .join(broadcast_if_small(texts), "shingle").select("doc_id", "item_id", "shingle").distinct()
             .groupBy("doc_id", "item_id").agg(F.count("*").alias("shared")))
     return (held.join(candidates, ["doc_id", "item_id"], "left_semi")
-            .join(_small(sizes.select("item_id", "item_shingles")), "item_id")
+            .join(broadcast_if_small(sizes.select("item_id", "item_shingles")), "item_id")
             .withColumn("containment", F.col("shared") / F.col("item_shingles"))
             .filter(F.col("containment") >= threshold)
             .select("doc_id", "item_id", "item_shingles", "shared", "containment"))
@@ -85,4 +79,4 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -
 def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents that hold no benchmark item, with their columns as they were."""
     leaks = contained_items(docs, items, threshold).select(F.col("doc_id").alias("_leaked")).distinct().checkpoint()
-    return docs.join(_small(leaks), F.col("doc_id") == F.col("_leaked"), "left_anti")
+    return docs.join(broadcast_if_small(leaks), F.col("doc_id") == F.col("_leaked"), "left_anti")
