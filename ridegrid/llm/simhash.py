@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.llm.batches import map_slices
 from ridegrid.llm.components import components
+from ridegrid.llm.joins import broadcast_if_small
 from ridegrid.session import checkpoint_root
 
 HASH_SEED = 42
@@ -95,8 +96,8 @@ def _links_at_three(prints: DataFrame) -> DataFrame:
     """Links at most 3 bits apart between fingerprints of different parts."""
     points = _blanked_points(prints)
     mixed = (points.groupBy("point").agg(F.min("part").alias("lo"), F.max("part").alias("hi"))
-             .filter("lo < hi").select("point"))
-    met = points.join(mixed, "point").checkpoint()
+             .filter("lo < hi").select("point").checkpoint())
+    met = points.join(broadcast_if_small(mixed), "point").checkpoint()
     other = met.select("point", F.col("fp").alias("b"), F.col("part").alias("other"))
     return (met.join(other, "point").filter("part < other")
             .select(F.col("fp").alias("a"), "b").distinct()
