@@ -28,6 +28,8 @@ from ridegrid.session import checkpoint_root
 HASH_SEED = 42
 # First bit and width of each block that the second search blanks.
 BLOCKS = [(0, 21), (21, 21), (42, 22)]
+# Each emits some 130 points, which a task groups in memory.
+FINGERPRINTS_PER_TASK = 10_000
 
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 _BYTE_PLACE = np.arange(8, dtype=np.int64) * 256
@@ -71,16 +73,20 @@ def _points(fp: Column, masks: list[int]) -> Column:
     return F.explode(F.transform(F.array(*(F.lit(_signed(m)) for m in masks)), lambda m: fp.bitwiseXOR(m)))
 
 
+def _in_even_tasks(prints: DataFrame) -> DataFrame:
+    return prints.repartition(prints.count() // FINGERPRINTS_PER_TASK + 1, "fp")
+
+
 def _links_within_two(prints: DataFrame) -> DataFrame:
     """Links that connect all fingerprints at most 2 bits apart."""
-    points = prints.select("fp", _points(F.col("fp"), [0] + [1 << i for i in range(64)]).alias("point"))
+    points = _in_even_tasks(prints).select("fp", _points(F.col("fp"), [0] + [1 << i for i in range(64)]).alias("point"))
     return (points.withColumn("low", F.min("fp").over(Window.partitionBy("point")))
             .filter("fp > low").select(F.col("fp").alias("a"), F.col("low").alias("b")).distinct())
 
 
 def _blanked_points(prints: DataFrame) -> DataFrame:
     """Points one bit away outside a blanked block, which carries the block's number instead."""
-    parts = []
+    prints, parts = _in_even_tasks(prints), []
     for number, (first, width) in enumerate(BLOCKS, 1):
         block = ((1 << width) - 1) << first
         flips = [0] + [1 << i for i in range(64) if not block >> i & 1]
