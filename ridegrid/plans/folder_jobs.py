@@ -11,14 +11,15 @@ by keyword.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.operators import alerts as alert_ops
-from ridegrid.operators import dashboard, filters, ingest, quality, rollups, vehicles
+from ridegrid.operators import dashboard, filters, forecast, ingest, quality, rollups, vehicles
+from ridegrid.plans import archive, nightly, refresh
 from ridegrid.plans import ingest as ingest_plan
-from ridegrid.plans import nightly
 from ridegrid.schemas import (ALERT_COLUMNS, HOTSPOT_COLUMNS, REVENUE_COLUMNS,
                               TELEMETRY_COLUMNS, TRIP_COLUMNS, WIRE_COLUMNS, WIRE_RECORD)
 from ridegrid.session import apply_job_settings, new_work_dir
@@ -28,6 +29,8 @@ from ridegrid.streaming import counters
 from ridegrid.streaming import ingest as stream_ingest
 from ridegrid.streaming.resume import ingest_with_restart
 
+log = logging.getLogger(__name__)
+
 LOAD_TIME = "2026-03-16T06:00:00+00:00"
 DASHBOARD_NOW = "2026-03-13T00:00:00+00:00"
 DASHBOARD_LOOKBACK = dt.timedelta(days=1)
@@ -152,6 +155,14 @@ def trip_flow_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicles.trip_flow_by_cell(_table(spark, data_dir, "telemetry"))
 
 
+def forecast_vehicle_faults(spark: SparkSession, data_dir: str, first_day: str = "2026-03-10",
+                            coming_day: str = "2026-03-13") -> DataFrame:
+    """Fault probabilities per vehicle and day; their quality on the known days is logged."""
+    found = forecast.forecast_vehicle_faults(_table(spark, data_dir, "telemetry"), first_day, coming_day)
+    log.info("fault forecast: %s", forecast.forecast_quality(found))
+    return found
+
+
 # ------------------------------------------------------------------ raw log lines
 
 def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,6 +342,18 @@ def daily_summary_replay(spark: SparkSession, data_dir: str, first_day: str = "2
     return store.read("daily_revenue").select(*REVENUE_COLUMNS)
 
 
+def load_and_refresh_rollups(spark: SparkSession, data_dir: str, now: str = LOAD_TIME) -> DataFrame:
+    """What loading the log and rebuilding the rollups it made stale changed per day."""
+    store = seeded_store(spark, data_dir, "refresh", ["telemetry", "alerts", "trips", "daily_hotspots", "daily_revenue"])
+    return refresh.load_and_refresh_rollups(store, _table(spark, data_dir, "wire_lines"), new_work_dir(spark, "stage"), now)
+
+
+def archive_old_readings(spark: SparkSession, data_dir: str, now: str = DASHBOARD_NOW, keep_days: int = 7) -> DataFrame:
+    """The manifest of the archive after stored readings past their retention moved there."""
+    cold, live = seeded_store(spark, data_dir, "archive", []), seeded_store(spark, data_dir, "live", [])
+    archive.archive_old_readings(_table(spark, data_dir, "telemetry"), cold, live, now, keep_days)
+    return archive.archive_manifest(cold)
+
 
 # ------------------------------------------------------------------ streams
 # Each stream reads its table as a streaming source, runs until the input
@@ -381,3 +404,12 @@ def stream_hotspots_approx(spark: SparkSession, data_dir: str) -> DataFrame:
                                            checkpoint, available_now=True)
     query.awaitTermination()
     return counters.current_hotspots(store)
+
+
+def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = seeded_store(spark, data_dir, "late-readings", [])
+    checkpoint = new_work_dir(spark, "late-readings-checkpoint")
+    query = counters.start_late_readings(table_stream(spark, data_dir, "telemetry"), store,
+                                         checkpoint, available_now=True)
+    query.awaitTermination()
+    return store.read("late_readings").drop("last_run", "last_batch")

@@ -132,10 +132,12 @@ def _saved_by_day(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def daily_summary_replay(store: FleetStore, telemetry: DataFrame,
-                         first_day: dt.date | str, last_day: dt.date | str) -> None:
+                         first_day: dt.date | str, last_day: dt.date | str,
+                         now: dt.datetime | str | None = None, riding_days_only: bool = False) -> list[dt.date]:
     """Re-run the nightly job for each day from ``first_day`` to ``last_day``,
-    in ascending order, each with now = the next day 02:00 UTC.
+    in ascending order, each with ``now`` or else the next day 02:00 UTC.
 
+    ``riding_days_only`` skips days without trip readings. Returns the days run.
     Telemetry is scanned once: all per-day trip parts and cells of the range
     are computed in one pass and saved, then each night merges its slice.
     """
@@ -151,13 +153,16 @@ def daily_summary_replay(store: FleetStore, telemetry: DataFrame,
     if shared:
         ids = ", ".join(f"{r.trip_id} ({r.report_date})" for r in shared)
         raise SharedTripIdError(f"trip ids billed on more than one vehicle: {ids}")
-    day = start
-    while day <= end:
-        daily_summary(store, telemetry, day,
+    if riding_days_only:
+        days = sorted(r.report_date for r in parts.select("report_date").distinct().collect())
+    else:
+        days = [start + dt.timedelta(days=n) for n in range((end - start).days + 1)]
+    for day in days:
+        daily_summary(store, telemetry, day, now,
                       day_bills=parts.filter(F.col("report_date") == F.lit(day)),
                       day_cells=cells.filter(F.col("report_date") == F.lit(day)),
                       checked=True)
-        day += dt.timedelta(days=1)
+    return days
 
 
 # Reference SQL (DuckDB) of the merges for the nightly run of 2026-03-02

@@ -131,6 +131,17 @@ HOTSPOT_SKETCHES = T.StructType([
     T.StructField("last_batch", T.LongType()),
 ])
 
+# Readings stored too late for their day's nightly run, per day, with the
+# stream run and batch last added to the row.
+LATE_READINGS = T.StructType([
+    T.StructField("report_date", T.DateType()),
+    T.StructField("late_count", T.LongType()),
+    T.StructField("riding_late_count", T.LongType()),
+    T.StructField("last_arrival", T.TimestampType()),
+    T.StructField("last_run", T.StringType()),
+    T.StructField("last_batch", T.LongType()),
+])
+
 ALERT_ARRIVALS = T.StructType([
     T.StructField("event_id", T.StringType()),
     T.StructField("arrived_at", T.TimestampType()),
@@ -147,6 +158,7 @@ TABLE_SCHEMAS = {
     "rejects": STORED_REJECTS,
     "alert_counts": ALERT_COUNTS,
     "hotspot_sketches": HOTSPOT_SKETCHES,
+    "late_readings": LATE_READINGS,
 }
 
 # Column length limits of the stored readings (characters).

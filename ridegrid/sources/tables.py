@@ -43,6 +43,7 @@ _PARTITIONS: dict[str, tuple[str, callable]] = {
     "rejects": ("reject_date", lambda: utc_date("ingested_at")),
     "alert_counts": ("bucket_date", lambda: utc_date("bucket_start")),
     "hotspot_sketches": ("report_date", lambda: F.col("report_date")),
+    "late_readings": ("report_date", lambda: F.col("report_date")),
 }
 
 

@@ -8,20 +8,23 @@
   and merges them into a keyed table of sketches. Sketches union, so no
   streaming state is needed and a reading arriving days late still updates
   its own day; the row's last merged run and batch make a replay a no-op.
+* Readings that missed their day's nightly run, per day, kept the same way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridegrid.functions.scalar import grid_snap, speed_km, unscaled, utc_date
 from ridegrid.operators.filters import filter_riding
 from ridegrid.operators.merge import keyed_merge
-from ridegrid.schemas import ALERT_COUNTS, HOTSPOT_SKETCHES
+from ridegrid.operators.quality import arrived_late
+from ridegrid.schemas import ALERT_COUNTS, HOTSPOT_SKETCHES, LATE_READINGS
 from ridegrid.sources.tables import FleetStore
 
 HLL_LG_K = 12  # 4096 registers: about 1.6% relative standard error
@@ -106,31 +109,81 @@ def merge_hotspot_sketches(store: FleetStore, delta: DataFrame, run: str, batch_
     store.overwrite_partitions("hotspot_sketches", merged.select(*HOTSPOT_SKETCHES.fieldNames()))
 
 
-def start_hotspots_approx(telemetry: DataFrame, store: FleetStore, checkpoint: str,
-                          available_now: bool = False, processing_time: str = "1 second"
-                          ) -> StreamingQuery:
-    """Keep daily grid hotspots current from streamed readings."""
+def _start_merging(stream: DataFrame, store: FleetStore, checkpoint: str, merge: Callable[[DataFrame, str, int], None],
+                   available_now: bool, processing_time: str) -> StreamingQuery:
+    """Call ``merge(batch, run, batch_id)`` for every batch; ``run`` names the stream across its restarts."""
     @cache
     def run() -> str:
         """The stream's id, which Spark keeps in its checkpoint across restarts."""
         return store.spark.read.text(f"{checkpoint}/progress/metadata").first()[0]
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        delta = hotspot_sketch_delta(batch).persist()
-        if not delta.isEmpty():
-            merge_hotspot_sketches(store, delta, run(), batch_id)
-        delta.unpersist()
-
-    writer = (telemetry.writeStream.foreachBatch(merge)
+    writer = (stream.writeStream.foreachBatch(lambda batch, batch_id: merge(batch, run(), batch_id))
               .option("checkpointLocation", f"{checkpoint}/progress"))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
+def start_hotspots_approx(telemetry: DataFrame, store: FleetStore, checkpoint: str,
+                          available_now: bool = False, processing_time: str = "1 second"
+                          ) -> StreamingQuery:
+    """Keep daily grid hotspots current from streamed readings."""
+    def merge(batch: DataFrame, run: str, batch_id: int) -> None:
+        delta = hotspot_sketch_delta(batch).persist()
+        if not delta.isEmpty():
+            merge_hotspot_sketches(store, delta, run, batch_id)
+        delta.unpersist()
+
+    return _start_merging(telemetry, store, checkpoint, merge, available_now, processing_time)
+
+
 def current_hotspots(store: FleetStore) -> DataFrame:
     """The live hotspot table: estimated distinct trips and exact km per cell."""
     return store.read("hotspot_sketches").select(
         "report_date", "grid_lat", "grid_lon",
         F.hll_sketch_estimate("trips_sketch").cast("long").alias("ride_count"),
         speed_km(F.col("speed_cents")).alias("total_km"))
+
+
+def late_readings(telemetry: DataFrame) -> DataFrame:
+    """Readings that missed their UTC day's nightly run, per day, and when the last of them came."""
+    return (telemetry.filter(F.col("ts").isNotNull() & arrived_late())
+            .groupBy(utc_date("ts").alias("report_date"))
+            .agg(F.count("*").alias("late_count"), F.count("trip_id").alias("riding_late_count"),
+                 F.max("ingested_at").alias("last_arrival")))
+
+
+def merge_late_readings(store: FleetStore, delta: DataFrame, run: str, batch_id: int) -> None:
+    """Add one batch's counts to the stored days it touches; a replayed batch changes nothing."""
+    measures = LATE_READINGS.fieldNames()[1:]
+    stored = store.read("late_readings").select("report_date", F.struct(*measures).alias("old"))
+    applied = F.coalesce((F.col("old.last_run") == run) & (F.col("old.last_batch") == batch_id), F.lit(False))
+
+    def total(count: str) -> Column:
+        old = F.coalesce(F.col(f"old.{count}"), F.lit(0))
+        return (old + F.when(applied, 0).otherwise(F.col(count))).alias(count)
+
+    merged = delta.join(stored, "report_date", "left").select(
+        "report_date", total("late_count"), total("riding_late_count"),
+        F.greatest("old.last_arrival", "last_arrival").alias("last_arrival"),
+        F.lit(run).alias("last_run"), F.lit(batch_id).cast("long").alias("last_batch"))
+    store.overwrite_partitions("late_readings", merged)
+
+
+def start_late_readings(telemetry: DataFrame, store: FleetStore, checkpoint: str,
+                        available_now: bool = False, processing_time: str = "1 second") -> StreamingQuery:
+    """Keep the counts of late readings per day current, however old the readings are."""
+    def merge(batch: DataFrame, run: str, batch_id: int) -> None:
+        merge_late_readings(store, late_readings(batch), run, batch_id)
+
+    return _start_merging(telemetry, store, checkpoint, merge, available_now, processing_time)
+
+
+# Reference SQL (DuckDB) of the late readings once all input is read.
+LATE_READINGS_SQL = """
+WITH r AS (SELECT *, epoch_us(ts) // 86400000000 AS day_no FROM telemetry WHERE ts IS NOT NULL)
+SELECT DATE '1970-01-01' + CAST(day_no AS INTEGER) AS report_date, count(*)::BIGINT AS late_count,
+       count(trip_id)::BIGINT AS riding_late_count, max(ingested_at) AS last_arrival
+FROM r WHERE ingested_at IS NULL OR epoch_us(ingested_at) >= (day_no + 1) * 86400000000 + 7200000000
+GROUP BY day_no
+"""
