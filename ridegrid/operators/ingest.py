@@ -2,8 +2,8 @@
 
 Every function takes a DataFrame of raw lines with columns ``file_name``,
 ``line_no`` and ``line`` (the landed JSONL files, one row per line) and is a
-narrow, per-row plan, except ``earliest_per_event`` and
-``earliest_per_event``, which shuffle on ``event_id`` only.
+narrow, per-row plan, except ``earliest_per_event``, which shuffles on
+``event_id`` only.
 """
 
 from __future__ import annotations
@@ -135,12 +135,12 @@ def load_by_name(wire_lines: DataFrame, now: dt.datetime | str) -> DataFrame:
 
 
 def earliest_per_event(readings: DataFrame) -> DataFrame:
-    """One reading per event_id: the earliest line (file name, then line number).
+    """One reading per event_id, with its ``file_name``: the earliest line (file name, then line number).
 
     A partial aggregate (``min_by``) rather than a sort, so an event repeated
     many times is combined map-side before the shuffle on event_id.
     """
-    row = F.struct(*TELEMETRY_COLUMNS)
+    row = F.struct(*TELEMETRY_COLUMNS, "file_name")
     order = F.struct(*ORDER_COLUMNS)
     return (readings.groupBy("event_id")
             .agg(F.min_by(row, order).alias("_first"))

@@ -211,7 +211,7 @@ def insert_new_readings(spark: SparkSession, data_dir: str, now: str = LOAD_TIME
     store = seeded_store(spark, data_dir, "insert", ["telemetry"])
     stage = new_work_dir(spark, "stage")
     parsed = ingest_plan.save_parsed(spark, _table(spark, data_dir, "wire_lines"), stage, now)
-    return ingest_plan.store_new_readings(spark, store, parsed, stage)
+    return ingest_plan.store_new_readings(spark, store, parsed, stage).select(*TELEMETRY_COLUMNS)
 
 
 def ingest_log_files(spark: SparkSession, data_dir: str, now: str = LOAD_TIME) -> DataFrame:

@@ -112,6 +112,17 @@ STORED_REJECTS = T.StructType(REJECTS.fields + [
     T.StructField("line_no", T.LongType()),
 ])
 
+# What each landed log file brought, which also tells which files are loaded.
+LOADED_FILES = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_count", T.LongType()),
+    T.StructField("rejected_count", T.LongType()),
+    T.StructField("new_count", T.LongType()),
+    T.StructField("known_count", T.LongType()),
+    T.StructField("alert_count", T.LongType()),
+    T.StructField("loaded_at", T.TimestampType()),
+])
+
 ALERT_COUNTS = T.StructType([
     T.StructField("bucket_start", T.TimestampType()),
     T.StructField("anomaly_type", T.StringType()),
@@ -156,6 +167,7 @@ TABLE_SCHEMAS = {
     "daily_hotspots": HOTSPOTS,
     "daily_revenue": DAILY_REVENUE,
     "rejects": STORED_REJECTS,
+    "loaded_files": LOADED_FILES,
     "alert_counts": ALERT_COUNTS,
     "hotspot_sketches": HOTSPOT_SKETCHES,
     "late_readings": LATE_READINGS,

@@ -7,26 +7,41 @@ gives exact line numbers; the producer's rotation bounds a file's size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.schemas import WIRE_COLUMNS
 
 
+def _file_name(files: DataFrame) -> Column:
+    """The file's path, or the name that a folder laid out as ``file_name=<name>/`` gives it."""
+    name = F.col("file_name" if "file_name" in files.columns else "_metadata.file_path")
+    return name.cast("string").alias("file_name")
+
+
 def _numbered_lines(files: DataFrame) -> DataFrame:
     lines = F.split(F.col("value"), "\n")
-    return (files.select(F.col("_metadata.file_path").alias("file_name"),
+    return (files.select("file_name",
                          F.posexplode(lines).alias("pos", "line"))
             .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
 
 
-def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
+def landed_file_names(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` of the JSONL files under ``path``; their content is not read."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(_file_name(files))
+
+
+def read_landed_files(spark: SparkSession, path: str, names: DataFrame | None = None) -> DataFrame:
     """All lines of the JSONL files under ``path`` as (file_name, line_no, line).
 
     A final empty line (after the last newline) is returned too; the
-    ingest skips blank lines.
+    ingest skips blank lines. ``names`` (``file_name``) leaves out all other files.
     """
     files = spark.read.text(path, wholetext=True)
+    files = files.select("value", _file_name(files))
+    if names is not None:
+        files = files.join(names, "file_name", "left_semi")
     return _numbered_lines(files)
 
 
@@ -34,7 +49,7 @@ def stream_landed_files(spark: SparkSession, path: str, max_files_per_batch: int
     """The same, as a stream over newly landed files, a bounded number per batch."""
     files = (spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
              .text(path, wholetext=True))
-    return _numbered_lines(files)
+    return _numbered_lines(files.select("value", _file_name(files)))
 
 
 def write_wire_jsonl(wire: DataFrame, path: str, max_records_per_file: int = 100_000) -> None:

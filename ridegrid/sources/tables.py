@@ -41,6 +41,7 @@ _PARTITIONS: dict[str, tuple[str, callable]] = {
     "daily_hotspots": ("report_month", lambda: F.trunc("report_date", "month")),
     "daily_revenue": ("report_month", lambda: F.trunc("report_date", "month")),
     "rejects": ("reject_date", lambda: utc_date("ingested_at")),
+    "loaded_files": ("load_date", lambda: utc_date("loaded_at")),
     "alert_counts": ("bucket_date", lambda: utc_date("bucket_start")),
     "hotspot_sketches": ("report_date", lambda: F.col("report_date")),
     "late_readings": ("report_date", lambda: F.col("report_date")),

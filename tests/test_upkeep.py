@@ -1,11 +1,14 @@
 """Archiving, late-reading counts and the fault forecast."""
 
 import datetime as dt
+import json
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from ridegrid.operators import forecast
-from ridegrid.plans import archive
+from ridegrid.plans import archive, refresh
+from ridegrid.schemas import DAILY_REVENUE, WIRE_LINES
 from ridegrid.session import new_work_dir
 from ridegrid.sources.tables import FleetStore, read_table
 from ridegrid.streaming import counters
@@ -67,3 +70,32 @@ def test_fault_forecast_of_few_vehicles(spark):
     assert all(0 <= r.fault_probability <= 1 for r in got)
     empty = forecast.forecast_vehicle_faults(telemetry(spark, []), "2026-03-10", "2026-03-13")
     assert empty.count() == 0 and forecast.forecast_quality(empty)["ranking"] is None
+
+
+def test_refresh_of_the_days_that_a_load_made_stale(spark):
+    def line(event_id, day, trip, odometer):
+        """A valid log line, made up for the test."""
+        return json.dumps({"event_id": event_id, "scooter_id": "SC0001", "timestamp": f"2026-03-{day}T10:00:00+00:00",
+                           "lat": 41.05, "lon": 29.0, "speed_kmh": 10, "odometer_km": odometer, "trip_id": trip})
+
+    texts = [line("a", 10, None, 1), line("b", 11, "T1", 1), line("c", 11, "T1", 3), line("d", 14, "T9", 9)]
+    lines = spark.createDataFrame([("f", n, text) for n, text in enumerate(texts, 1)], WIRE_LINES)
+
+    def store_with(*stored):
+        store = FleetStore(spark, new_work_dir(spark, "refresh"))
+        store.append("telemetry", telemetry(spark, list(stored)))
+        old = (dt.date(2026, 3, 13), 7, Decimal(7), Decimal("70.00"), Decimal(1), dt.datetime(2026, 3, 14))
+        store.replace("daily_revenue", spark.createDataFrame([old], DAILY_REVENUE))
+        return store
+
+    # The 13th has stored trip readings and follows a stale day; the 9th precedes all, and the 14th is not over.
+    store = store_with(reading("x", "2026-03-09T10:00:00+00:00", trip="T0"),
+                       reading("y", "2026-03-13T10:00:00+00:00", trip="T2", odo="5"))
+    now = "2026-03-14T06:00:00+00:00"
+    got = refresh.load_and_refresh_rollups(store, lines, new_work_dir(spark, "stage"), now)
+    assert sorted(map(tuple, got.collect())) == [
+        (dt.date(2026, 3, 11), 2, 1, None, Decimal("12.00"), 1),
+        (dt.date(2026, 3, 13), 0, 1, Decimal("70.00"), Decimal("5.00"), 1)]
+    assert store.read("telemetry").count() == 6
+    # The same log again makes nothing stale.
+    assert refresh.load_and_refresh_rollups(store, lines, new_work_dir(spark, "stage"), now).count() == 0
