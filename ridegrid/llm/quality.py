@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.llm.batches import map_slices
+from ridegrid.llm.samples import hashed_sample
 from ridegrid.session import checkpoint_root
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -184,9 +185,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, least_words: int = 20, mos
     checkpoint_root(docs.sparkSession)
     counts = text_counts(docs).checkpoint()
     known = labels.select(F.col("doc_id").alias("_labelled"), "quality").filter("quality in (0, 1)").dropDuplicates(["_labelled"])
-    sample = (counts.join(known, F.col("doc_id") == F.col("_labelled"))
-              .select(*(feature(f).alias(f) for f in FEATURES), "quality", F.xxhash64("doc_id").alias("_order"))
-              .orderBy("_order").limit(sample_rows).toPandas())
+    labelled = (counts.join(known, F.col("doc_id") == F.col("_labelled"))
+                .select("doc_id", *(feature(f).alias(f) for f in FEATURES), "quality"))
+    sample = hashed_sample(labelled, "doc_id", sample_rows).toPandas()
     rules = learn_rules({f: sample[f].to_numpy(float) for f in FEATURES}, sample["quality"].to_numpy() == 0)
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     return (counts.withColumn("base_failed", failed).withColumn("rule", low_quality(rules))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.llm.batches import map_slices
+from ridegrid.llm.samples import hashed_sample
 from ridegrid.session import checkpoint_root
 
 # Word classes of the grammar: Insult, Violence, Will, Target, Negation, Speech; all else is "o".
@@ -191,15 +192,14 @@ def choose_insults(documents: list[set[str]], least: int = 4) -> list[str]:
 def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = 16_000) -> Model:
     """Fit insults and pattern weights to ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    At most ``sample_rows`` labelled documents are used, half of them toxic at
+    At most ``sample_rows`` labelled documents are used, a quarter of them toxic at
     most, chosen by the smallest hash of ``doc_id``. Equal texts count once.
     Without labels the built-in words and weights remain.
     """
     checkpoint_root(docs.sparkSession)
     known = labels.select("doc_id", "toxic").filter("toxic in (0, 1)").dropDuplicates(["doc_id"])
-    order = F.xxhash64("doc_id")
-    ids = known.filter("toxic = 1").orderBy(order).limit(sample_rows // 4).union(
-        known.filter("toxic = 0").orderBy(order).limit(sample_rows - sample_rows // 4))
+    ids = hashed_sample(known.filter("toxic = 1"), "doc_id", sample_rows // 4).union(
+        hashed_sample(known.filter("toxic = 0"), "doc_id", sample_rows - sample_rows // 4))
     # At most sample_rows pairs of two numbers, so broadcasting them is bounded.
     sample = (docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("text", "toxic")
               .withColumn("_same", F.xxhash64("text")).dropDuplicates(["_same"]).select("text", "toxic").checkpoint())
