@@ -81,8 +81,8 @@ def test_repeated_lines(spark):
             if len(words) < line_dedup.MIN_WORDS:
                 kept.append(one)
                 continue
-            near = any(words == w or (min(len(words), len(w)) >= line_dedup.MIN_WORDS_NEAR and abs(len(w) - len(words)) < 2
-                                      and word_distance(words, w) <= 1) for w in seen)
+            near = any(words == w or (min(len(words), len(w)) >= line_dedup.MIN_WORDS_NEAR and abs(len(w) - len(words)) < 9
+                                      and word_distance(words, w) <= max(1, max(len(words), len(w)) // 5)) for w in seen)
             seen.append(words)
             if not near:
                 kept.append(one)
@@ -91,6 +91,33 @@ def test_repeated_lines(spark):
     assert line_dedup.drop_repeated_lines(documents(spark, [])).count() == 0
 
 
+def test_long_lines_with_several_changed_words(spark):
+    import random
+    r = random.Random(7)
+    line = made_up_text(r, 147).replace("\n", " ").split()
+    docs = [(0, " ".join(line), "", "", "", "")]
+    for i in range(1, 60):
+        words = list(line)
+        for _ in range(i):
+            at = r.randrange(len(words))
+            words[at:at + 1] = r.choice([[], [f"new{i}"], [words[at], f"more{i}"]])
+        docs.append((i, " ".join(words), "", "", "", ""))
+    # Not near the first line with its passages, but near a later one.
+    other = made_up_text(r, 60).replace("\n", " ").split()
+    docs += [(100, " ".join(line[:12] + other), "", "", "", ""), (101, " ".join(line[:12] + other[:30] + ["x", "y"] + other[30:]), "", "", "", "")]
+    got = {x.doc_id: x.text for x in line_dedup.drop_repeated_lines(documents(spark, docs)).collect()}
+    texts = {d[0]: d[1].split() for d in docs}
+    for i, words in texts.items():
+        near = [j for j in texts if j < i and word_distance(texts[j], words) <= max(len(texts[j]), len(words)) // 5]
+        runs = {tuple(words[k:k + 10]) for k in range(len(words) - 9)}
+        sure = any(tuple(texts[j][k:k + 10]) in runs for j in near for k in range(len(texts[j]) - 9))
+        assert not sure or got[i] == "", i
+        assert near or got[i] == " ".join(words), i
+    assert got[0] and got[100] and not got[3] and not got[101]
+    for i in range(0, 60, 7):
+        assert line_dedup.word_distance(texts[0], texts[i]) == word_distance(texts[0], texts[i])
+
+
 def shingles(text):
     words = re.findall(r"[^\W_]+", (text or "").lower())
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
