@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that an earlier one has; those left without text go."""
     cleaned = line_dedup.drop_repeated_lines(docs)
-    return (cleaned.filter((F.col("lines_dropped") == 0) | (F.trim("text") != ""))
+    return (cleaned.filter((F.col("lines_dropped") == 0) | F.col("text").rlike(r"(?U)\S"))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
 
 

@@ -13,7 +13,9 @@ each other. Each then looks at the earliest alone, so no pairs are listed.
 Longer lines may differ in one word of five. They are found by an unbroken run
 of words that both have: of every ``RUN_WORDS`` words in a row, the passage of
 ``PASSAGE_WORDS`` with the least hash is a key, so lines with such a run share a
-key. The edit distance of the whole lines then decides.
+key. Each line is compared with the first line that has the key and with the one
+just before it, so a passage that many lines quote costs no more than others. The
+edit distance of the whole lines decides.
 """
 
 from __future__ import annotations
@@ -34,17 +36,15 @@ MIN_WORDS = 3
 MIN_WORDS_NEAR = 8
 # One word in so many may differ between near lines that share a run of RUN_WORDS words.
 WORDS_PER_EDIT = 5
-RUN_WORDS = 10
-PASSAGE_WORDS = 5
-# From this length on, lines one word apart always share such a run.
-LONG_WORDS = 2 * RUN_WORDS
+RUN_WORDS = 20
+PASSAGE_WORDS = 6
 
 # A Mersenne prime and a base of no special form, for hashes from which a word can be taken out.
 PRIME = (1 << 61) - 1
 BASE = 0x1B873593CC9E2D51 % PRIME
 BASE_INVERSE = pow(BASE, -1, PRIME)
 
-LINES_SCHEMA = ("doc_id bigint, version bigint, line_no int, digest binary, "
+LINES_SCHEMA = ("doc_id bigint, version bigint, line_no int, digest binary, beside int, "
                 "half1 bigint, half2 bigint, half3 bigint, half4 bigint")
 PLACE = ["doc_id", "version", "line_no"]
 PLACE_TYPE = "struct<doc_id: bigint, version: bigint, line_no: int>"
@@ -59,11 +59,10 @@ def halves(words: list[str]) -> list[int | None]:
     """Keys of the line's first and last half, such that any near line shares one.
 
     A half is measured by the shorter line of a pair, which may be this one or
-    one a word shorter, so both measures count. Long lines are found by their
-    passages and have none.
+    one a word shorter, so both measures count.
     """
     n = len(words)
-    if not MIN_WORDS_NEAR <= n < LONG_WORDS:
+    if n < MIN_WORDS_NEAR:
         return [None] * 4
     own, shorter = (n - 1) // 2, (n - 2) // 2
     keys: list[int | None] = [_half(words, own, 0), _half(words, own, 1)]
@@ -134,13 +133,13 @@ class _WordHashes(dict):
         return found
 
 
-def passages(lines: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Line number, place in the line and key of the chosen passages of lines."""
+def passages(lines: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+    """Line number and key of the chosen passages of lines."""
     hashes = _WordHashes()
     words = np.fromiter((hashes[w] for line in lines for w in line), np.uint64)
     line_of = np.repeat(np.arange(len(lines)), [len(line) for line in lines])
     if len(words) < RUN_WORDS:
-        return line_of[:0], line_of[:0], line_of[:0]
+        return line_of[:0], line_of[:0]
     count = len(words) - PASSAGE_WORDS + 1
     keys = np.zeros(count, np.uint64)
     for i in range(PASSAGE_WORDS):
@@ -149,16 +148,18 @@ def passages(lines: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     runs = len(words) - RUN_WORDS + 1
     least = np.lib.stride_tricks.sliding_window_view(keys, RUN_WORDS - PASSAGE_WORDS + 1).argmin(axis=1) + np.arange(runs)
     chosen = np.unique(least[line_of[:runs] == line_of[RUN_WORDS - 1:]])
-    starts = np.searchsorted(line_of, line_of[chosen])
-    return line_of[chosen], chosen - starts, keys[chosen].view(np.int64)
+    return line_of[chosen], keys[chosen].view(np.int64)
 
 
 def _lines(ids: list, versions: list, texts: list) -> Iterator[tuple]:
     for doc_id, version, text in zip(ids, versions, texts):
-        for line_no, line in enumerate(text.split("\n")):
-            words = line.split()
-            if len(words) >= MIN_WORDS:
-                yield doc_id, version, line_no, xxhash.xxh3_128_digest(" ".join(words)), *halves(words)
+        lines = [line.split() for line in text.split("\n")]
+        full = sum(len(words) >= MIN_WORDS for words in lines)
+        for line_no, words in enumerate(lines):
+            # Short lines only matter beside others, whose number they carry.
+            if len(words) >= MIN_WORDS or (words and full):
+                yield (doc_id, version, line_no, xxhash.xxh3_128_digest(" ".join(words)),
+                       full if len(words) < MIN_WORDS else None, *halves(words))
 
 
 def _near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -209,8 +210,7 @@ def _near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
                       f"place {PLACE_TYPE}").distinct()
 
 
-PASSAGES = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("tag", pa.int16()), ("line_no", pa.int32()),
-                      ("at", pa.int32()), ("words", pa.int32())])
+PASSAGES = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("tag", pa.int16()), ("line_no", pa.int32())])
 
 
 def _passage_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,12 +221,12 @@ def _passage_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 words = line.split()
                 if len(words) >= RUN_WORDS:
                     lines.append(words)
-                    owners.append((ids[doc], tags[doc], line_no, len(words)))
+                    owners.append((ids[doc], tags[doc], line_no))
         if lines:
-            line, at, key = passages(lines)
-            doc_id, tag, line_no, words = np.array(owners, np.int64).T[:, line]
+            line, key = passages(lines)
+            doc_id, tag, line_no = np.array(owners, np.int64).T[:, line]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c).cast(f.type) for c, f in zip((key, doc_id, tag, line_no, at, words), PASSAGES)], schema=PASSAGES)
+                [pa.array(c).cast(f.type) for c, f in zip((key, doc_id, tag, line_no), PASSAGES)], schema=PASSAGES)
 
 
 def _near_long_lines(docs: DataFrame) -> DataFrame:
@@ -235,58 +235,37 @@ def _near_long_lines(docs: DataFrame) -> DataFrame:
     A short tag stands for the version here, to keep the many rows small; texts
     are compared under the full place, so equal tags do no harm.
     """
-    line = ["doc_id", "tag", "line_no"]
     docs = docs.withColumn("tag", F.expr("cast(version % 32768 as smallint)"))
     found = docs.select("doc_id", "tag", "text").mapInArrow(
-        _passage_batches, "key bigint, doc_id bigint, tag smallint, line_no int, at int, words int")
-    in_order = Window.partitionBy("key").orderBy(*line, "at")
-    spot = F.struct(*line, "at", "words")
-    shared = (found.select("key", spot.alias("line"), F.first(spot).over(in_order).alias("first"),
-                           F.lead("line_no").over(in_order).isNotNull().alias("more"))
-              .filter((F.col("line") != F.col("first")) | F.col("more")).drop("more").checkpoint())
-
-    def comparable(a: str, b: str):
-        most = F.greatest(f"{a}.words", f"{b}.words") / WORDS_PER_EDIT
-        return (F.abs(F.col(f"{a}.words") - F.col(f"{b}.words")) <= most) & (F.abs(F.col(f"{a}.at") - F.col(f"{b}.at")) <= most)
-
-    def id_of(side: str):
-        return F.struct(*(f"{side}.{c}" for c in line))
-
-    def near(pairs: DataFrame) -> DataFrame:
-        """The later lines of the pairs that are near."""
-        pairs = pairs.filter(comparable("line", "other")).select(id_of("line").alias("line"), id_of("other").alias("other")).distinct().checkpoint()
-        wanted = (pairs.select(F.explode(F.array("line", "other")).alias("line")).distinct()
-                  .groupBy("line.doc_id", "line.tag").agg(F.collect_list("line.line_no").alias("wanted")).checkpoint())
-
-        def rows(ids, tags, versions, chosen, texts):
-            for doc_id, tag, version, numbers, text in zip(ids, tags, versions, chosen, texts):
-                lines = text.split("\n")
-                for n in numbers:
-                    if n < len(lines):
-                        yield (doc_id, tag, n), (doc_id, version, n), lines[n]
-
-        size = wanted.agg(F.sum(F.size("wanted"))).first()[0] or 0
-        texts = map_slices(docs.join(broadcast_if_small(wanted, size), ["doc_id", "tag"])
-                           .select("doc_id", "tag", "version", "wanted", "text"), rows,
-                           f"line struct<doc_id: bigint, tag: smallint, line_no: int>, place {PLACE_TYPE}, text string"
-                           ).dropDuplicates(["place"]).checkpoint()
-        both = pairs.join(texts, "line").join(
-            texts.select(F.col("line").alias("other"), F.col("place").alias("other_place"), F.col("text").alias("other_text")), "other")
-
-        def verify(places, others, ours, theirs):
-            return ((max(tuple(p.values()), tuple(o.values())),) for p, o, a, b in zip(places, others, ours, theirs)
-                    if p != o and within_share(a, b))
-
-        return map_slices(both.select("place", "other_place", "text", "other_text"), verify,
-                          f"place {PLACE_TYPE}").distinct().checkpoint()
-
-    # Most copies are near the earliest line with one of their passages; only the others look at all earlier ones.
-    early = near(shared.filter(id_of("line") != id_of("first")).select("line", F.col("first").alias("other")))
-    settled = early.select(F.struct("place.doc_id", F.expr("cast(place.version % 32768 as smallint)").alias("tag"), "place.line_no").alias("id"))
-    rest = shared.withColumn("id", id_of("line")).join(settled, "id", "left_anti")
-    earlier = shared.filter("line <> first").select("key", F.col("line").alias("other"))
-    late = near(rest.select("key", "line").join(earlier, "key").filter(id_of("other") < id_of("line")))
-    return early.union(late).distinct()
+        _passage_batches, "key bigint, doc_id bigint, tag smallint, line_no int")
+    line = F.struct("doc_id", "tag", "line_no")
+    in_order = Window.partitionBy("key").orderBy("doc_id", "tag", "line_no")
+    pairs = (found.select(line.alias("line"), F.first(line).over(in_order).alias("first"), F.lag(line).over(in_order).alias("previous"))
+             .filter("line <> first").select("line", F.explode(F.array("first", "previous")).alias("other"))
+             .filter("line <> other").distinct().checkpoint())
+    wanted = (pairs.select(F.explode(F.array("line", "other")).alias("line")).distinct()
+              .groupBy("line.doc_id", "line.tag").agg(F.collect_list("line.line_no").alias("wanted")).checkpoint())
+
+    def rows(ids, tags, versions, chosen, texts):
+        for doc_id, tag, version, numbers, text in zip(ids, tags, versions, chosen, texts):
+            lines = text.split("\n")
+            for n in numbers:
+                if n < len(lines):
+                    yield (doc_id, tag, n), (doc_id, version, n), lines[n]
+
+    size = wanted.agg(F.sum(F.size("wanted"))).first()[0] or 0
+    texts = map_slices(docs.join(broadcast_if_small(wanted, size), ["doc_id", "tag"])
+                       .select("doc_id", "tag", "version", "wanted", "text"), rows,
+                       f"line struct<doc_id: bigint, tag: smallint, line_no: int>, place {PLACE_TYPE}, text string"
+                       ).dropDuplicates(["place"]).checkpoint()
+    both = pairs.join(texts, "line").join(
+        texts.select(F.col("line").alias("other"), F.col("place").alias("other_place"), F.col("text").alias("other_text")), "other")
+
+    def verify(places, others, ours, theirs):
+        return ((max(tuple(p.values()), tuple(o.values())),) for p, o, a, b in zip(places, others, ours, theirs)
+                if p != o and within_share(a, b))
+
+    return map_slices(both.select("place", "other_place", "text", "other_text"), verify, f"place {PLACE_TYPE}").distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -300,10 +279,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     near = _near_copies(docs, distinct).select(F.col("place").alias("first"), F.lit(True).alias("near"))
     judged = (distinct.join(near, "first", "left")
               .filter("copies > 1 or near").select("digest", "first", F.coalesce("near", F.lit(False)).alias("near")))
-    repeated = (lines.select("digest", *PLACE).join(judged, "digest")
-                .filter(F.col("near") | (F.struct(*PLACE) != F.col("first"))).select(*PLACE))
-    return (repeated.union(_near_long_lines(docs).select("place.*"))
-            .groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("repeated")).checkpoint())
+    repeated = (lines.select("digest", *PLACE, "beside").join(judged, "digest")
+                .filter(F.col("near") | (F.struct(*PLACE) != F.col("first"))).select(*PLACE, "beside"))
+    full, short = (F.collect_set(F.when(which, F.col("line_no"))) for which in (F.isnull("beside"), F.isnotnull("beside")))
+    return (repeated.union(_near_long_lines(docs).select("place.*", F.lit(None).cast("int").alias("beside")))
+            .groupBy("doc_id", "version").agg(full.alias("full"), short.alias("short"), F.max("beside").alias("beside"))
+            .select("doc_id", "version", F.when(F.size("full") == F.col("beside"), F.concat("full", "short"))
+                    .otherwise(F.col("full")).alias("repeated"))
+            .filter(F.size("repeated") > 0).checkpoint())
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -311,10 +294,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     A line is dropped if an equal or near one comes before it in the order of
     ``doc_id`` and line number; the earliest stays. Near lines are a single word
-    apart, or differ in at most one word of ``WORDS_PER_EDIT`` and share a
-    passage; with ``RUN_WORDS`` unchanged words in a row they always do. White
-    space within a line doesn't count. Lines under ``MIN_WORDS`` words always
-    stay, and those under ``MIN_WORDS_NEAR`` words are dropped for equal lines
+    apart, or differ in at most one word of ``WORDS_PER_EDIT``. The latter are
+    sure to be found if they have ``RUN_WORDS`` unchanged words in a row that no
+    other line has. White
+    space within a line doesn't count. Lines under ``MIN_WORDS`` words
+    go only if an equal one comes before and all longer lines of their document
+    go too, so that nothing is left of a copy. Those under ``MIN_WORDS_NEAR`` words are dropped for equal lines
     only. Null and empty texts and rows without a ``doc_id`` come back
     unchanged; rows equal in ``doc_id`` and text are the same document and
     treated alike. All other columns stay as they are. ``lines_dropped`` is

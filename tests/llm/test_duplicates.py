@@ -4,7 +4,9 @@ import re
 from collections import defaultdict
 
 import xxhash
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ridegrid.llm import decontaminate, line_dedup, simhash
 from ridegrid.llm.components import components
 from tests.llm.rows import documents, made_up_text, odd_documents
@@ -73,24 +75,39 @@ def test_repeated_lines(spark):
              (902, line + " more", "", "", "", ""), (903, "some " + line.replace("good", "bad"), "", "", "", ""),
              (904, line.replace("with a", "a with"), "", "", "", ""), (None, line, "", "", "", "")]
     got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(documents(spark, docs)).collect()}
-    seen = []
+    seen, seen_short = [], []
     for doc_id, text, *_ in sorted({d[:2] for d in docs if d[0] is not None}, key=lambda d: d[0]):
-        kept = []
+        kept, rest = [], []
         for one in (text or "").split("\n"):
             words = one.split()
             if len(words) < line_dedup.MIN_WORDS:
                 kept.append(one)
+                if not words or words not in seen_short:
+                    rest.append(one)
+                seen_short.append(words)
                 continue
             near = any(words == w or (min(len(words), len(w)) >= line_dedup.MIN_WORDS_NEAR and abs(len(w) - len(words)) < 9
-                                      and word_distance(words, w) <= max(1, max(len(words), len(w)) // 5)) for w in seen)
+                                      and word_distance(words, w) <= (max(len(words), len(w)) // 5 if min(len(words), len(w)) >= 20 else 1))
+                       for w in seen)
             seen.append(words)
             if not near:
                 kept.append(one)
+        full = [x for x in (text or "").split("\n") if len(x.split()) >= line_dedup.MIN_WORDS]
+        if full and not any(len(x.split()) >= line_dedup.MIN_WORDS for x in kept):
+            kept = rest
         assert (got[doc_id].text or "") == "\n".join(kept), doc_id
     assert got[None].text == line
     assert line_dedup.drop_repeated_lines(documents(spark, [])).count() == 0
 
 
+def test_nothing_is_left_of_a_copy_with_short_lines(spark):
+    text = "Title.\n\nA line with enough words.\nAnother line with enough words.\nThe end."
+    rows = [(1, text, "", "", "", ""), (2, text, "", "", "", ""), (3, text.replace("Title", "Own"), "", "", "", ""), (4, "Title.", "", "", "", "")]
+    docs = documents(spark, rows).withColumn("n_chars", F.length("text"))
+    got = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert got == {1: text, 3: "Own.\n", 4: "Title."}
+
+
 def test_long_lines_with_several_changed_words(spark):
     import random
     r = random.Random(7)
@@ -104,13 +121,13 @@ def test_long_lines_with_several_changed_words(spark):
         docs.append((i, " ".join(words), "", "", "", ""))
     # Not near the first line with its passages, but near a later one.
     other = made_up_text(r, 60).replace("\n", " ").split()
-    docs += [(100, " ".join(line[:12] + other), "", "", "", ""), (101, " ".join(line[:12] + other[:30] + ["x", "y"] + other[30:]), "", "", "", "")]
+    docs += [(100, " ".join(line[:25] + other), "", "", "", ""), (101, " ".join(line[:25] + other[:30] + ["x", "y"] + other[30:]), "", "", "", "")]
     got = {x.doc_id: x.text for x in line_dedup.drop_repeated_lines(documents(spark, docs)).collect()}
     texts = {d[0]: d[1].split() for d in docs}
     for i, words in texts.items():
         near = [j for j in texts if j < i and word_distance(texts[j], words) <= max(len(texts[j]), len(words)) // 5]
-        runs = {tuple(words[k:k + 10]) for k in range(len(words) - 9)}
-        sure = any(tuple(texts[j][k:k + 10]) in runs for j in near for k in range(len(texts[j]) - 9))
+        runs = {tuple(words[k:k + 20]) for k in range(len(words) - 19)}
+        sure = any(tuple(texts[j][k:k + 20]) in runs for j in near for k in range(len(texts[j]) - 19))
         assert not sure or got[i] == "", i
         assert near or got[i] == " ".join(words), i
     assert got[0] and got[100] and not got[3] and not got[101]
