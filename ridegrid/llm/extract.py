@@ -3,8 +3,8 @@
 Each page becomes a tree of its block elements. Menus, forms, adverts and the
 like are left out by element, role and name. Every paragraph passes points for
 length and commas to its ancestors; a container's points are discounted by its
-share of link text. The best container is kept, and siblings that score well
-or continue it.
+share of link text. The article around the best container is kept whole; without
+one, the container and its siblings that aren't mostly links.
 """
 
 from __future__ import annotations
@@ -174,11 +174,17 @@ def _kept(nodes: list[Node]) -> list[Node]:
     if not containers:
         return nodes[:1]
     best = max(containers, key=lambda n: n.score)
+    around = [best]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    for tag in ("article", "main"):
+        for whole in around:
+            if whole.tag == tag:
+                return [n for n in whole.parent.children if isinstance(n, Node) and (
+                    n is whole or (n.tag in HEADINGS | {"p", "header", "article"} and _link_density(n) < 0.3))]
     if not best.parent:
         return [best]
-    least = max(10.0, best.score / 5)
-    return [n for n in best.parent.children if isinstance(n, Node) and (
-        n is best or n.score >= least or (n.tag in HEADINGS | {"p", "header"} and _link_density(n) < 0.3))]
+    return [n for n in best.parent.children if isinstance(n, Node) and (n is best or _link_density(n) < 0.3)]
 
 
 def _blocks(roots: list[Node]) -> list[str]:
