@@ -1,7 +1,8 @@
 """Main text of web pages, by scoring the containers of its paragraphs.
 
 Each page becomes a tree of its block elements. Menus, forms, adverts and the
-like are left out by element, role and name. Every paragraph passes points for
+like are left out by element, role and name; a name alone doesn't drop what
+holds most of the page. Every paragraph passes points for
 length and commas to its ancestors; a container's points are discounted by its
 share of link text. The article around the best container is kept whole; without
 one, the container and its siblings that aren't mostly links.
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from ridegrid.llm.batches import map_slices
 
 # Elements whose content is never part of the text.
-DROPPED = {"script", "style", "noscript", "template", "head", "title", "nav", "footer", "aside", "form", "button",
+DROPPED = {"script", "style", "noscript", "template", "title", "nav", "footer", "aside", "form", "button",
            "select", "textarea", "iframe", "object", "svg", "canvas", "audio", "video", "dialog", "menu"}
 DROPPED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "menubar"}
 # Words in a class or id that mark boilerplate.
@@ -31,8 +32,10 @@ BLOCKS = {"html", "body", "main", "article", "section", "div", "header", "hgroup
           "ul", "ol", "li", "dl", "dt", "dd", "table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th",
           "blockquote", "pre", "figure", "figcaption", "address", "center", "details", "summary", "fieldset", "hr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+# What an open paragraph can't reach beyond.
+AROUND_P = (BLOCKS | DROPPED) - {"p"}
 # Elements that the start of another one closes, and where the search for them ends.
-CLOSED_BY = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+CLOSED_BY = {"p": ({"p"}, AROUND_P), "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
              "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CONTAINER_POINTS = {"article": 25.0, "main": 20.0}
@@ -47,9 +50,14 @@ class Node:
     score: float = 0.0
     chars: int = 0
     link_chars: int = 0
+    dropped: bool = False
+    named: bool = False  # to be dropped for its name, unless it holds most of the page
+    skipped: bool = False  # it or an element around it is one of these
+    in_link: bool = False  # whether a link was open before it
 
 
 def _is_boilerplate(tag: str, attrs: list[tuple[str, str | None]], inside_article: bool) -> bool:
+    """Whether the element is left out whatever its name."""
     if tag in DROPPED or (tag == "header" and not inside_article):
         return True
     if tag in ("html", "body", "main", "article"):
@@ -60,68 +68,63 @@ def _is_boilerplate(tag: str, attrs: list[tuple[str, str | None]], inside_articl
             return True
         if name == "style" and "display:none" in value.replace(" ", ""):
             return True
-        if name in ("class", "id") and not DROPPED_NAMES.isdisjoint(SPLIT_NAMES.split(value)):
-            return True
     return False
 
 
+def _has_dropped_name(tag: str, attrs: list[tuple[str, str | None]], inside_article: bool) -> bool:
+    """Ids in an article and those of headings are often made from titles, so they don't count."""
+    if tag in HEADINGS or tag in ("html", "body", "main", "article"):
+        return False
+    return any(name in (("class",) if inside_article else ("class", "id"))
+               and not DROPPED_NAMES.isdisjoint(SPLIT_NAMES.split((value or "").lower())) for name, value in attrs)
+
+
 class PageTree(HTMLParser):
-    """The page's block elements and text, without boilerplate."""
+    """The page's block elements and text, boilerplate marked as such."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("root")
-        self.dropped: list[str] = []  # the boilerplate element being skipped, and those open in it
         self.in_link = False
 
     def handle_starttag(self, tag, attrs):
-        if self.dropped:
-            if tag not in VOID:
-                self.dropped.append(tag)
-            return
         if tag == "br":
             self.at.children.append((" ", self.in_link))
             return
-        if tag not in VOID and _is_boilerplate(tag, attrs, self._inside("article")):
-            self.dropped.append(tag)
+        is_block = tag in BLOCKS or tag in DROPPED
+        if is_block:
+            self._close(*CLOSED_BY["p"])
+        if tag in CLOSED_BY and tag != "p":
+            self._close(*CLOSED_BY[tag])
+        inside_article = self._inside("article")
+        dropped = tag not in VOID and _is_boilerplate(tag, attrs, inside_article)
+        named = tag not in VOID and not dropped and _has_dropped_name(tag, attrs, inside_article)
+        if tag in VOID and not is_block:
             return
+        # In boilerplate, inline elements count too, to find the end of an inline one.
+        if is_block or dropped or named or self.at.skipped:
+            node = Node(tag, self.at, dropped=dropped, named=named, skipped=dropped or named or self.at.skipped, in_link=self.in_link)
+            self.at.children.append(node)
+            if tag not in VOID:
+                self.at = node
         if tag == "a":
             self.in_link = True
-        if tag not in BLOCKS:
-            return
-        self.in_link = False
-        if self.at.tag == "p":
-            self.at = self.at.parent
-        if tag in CLOSED_BY:
-            closed, until = CLOSED_BY[tag]
-            self._close(closed, until)
-        node = Node(tag, self.at)
-        self.at.children.append(node)
-        if tag not in VOID:
-            self.at = node
+        elif tag in BLOCKS:
+            self.in_link = False
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
-        if tag in ("svg", "iframe", "script") and self.dropped:
+        if tag in ("svg", "iframe", "script"):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        if self.dropped:
-            if tag in self.dropped:
-                while self.dropped.pop() != tag:
-                    pass
-            elif tag in ("body", "html", "article", "main"):
-                self.dropped.clear()  # the element was never closed
-                self._close({tag}, set())
-            return
         if tag == "a":
             self.in_link = False
-        elif tag in BLOCKS:
-            self._close({tag}, set())
+        if tag in BLOCKS or tag in DROPPED or self.at.skipped:
+            self._close({tag}, CLOSED_BY[tag][1] if tag in CLOSED_BY else set())
 
     def handle_data(self, data):
-        if not self.dropped:
-            self.at.children.append((data, self.in_link))
+        self.at.children.append((data, self.in_link))
 
     def _inside(self, tag: str) -> bool:
         node = self.at
@@ -134,6 +137,8 @@ class PageTree(HTMLParser):
         while node.parent and node.tag not in until:
             if node.tag in tags:
                 self.at = node.parent
+                if node.dropped or node.named:
+                    self.in_link = node.in_link
                 return
             node = node.parent
 
@@ -146,16 +151,53 @@ def _walk(root: Node) -> list[Node]:
     return nodes
 
 
+def _points(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3)
+
+
+def _own_text(node: Node) -> str:
+    return "".join(c[0] for c in node.children if not isinstance(c, Node)).strip()
+
+
+def _drop_boilerplate(root: Node) -> None:
+    """Take out what is marked, but for named elements with most of the points and every title and article."""
+    nodes = _walk(root)
+    points, titles = {}, {}
+    for node in reversed(nodes):
+        children = []
+        for c in node.children:
+            if not isinstance(c, Node) or c.named or c.tag in BLOCKS and not c.dropped:
+                children.append(c)
+            elif not c.dropped:
+                children += c.children
+        node.children = children
+        inner = [c for c in children if isinstance(c, Node)]
+        own = _own_text(node)
+        points[node] = sum(points[c] for c in inner) + (_points(own) if own and node.tag not in HEADINGS else 0)
+        titles[node] = sum(titles[c] for c in inner) + (node.tag == "h1" or (node.tag in CONTAINER_POINTS and points[node] > 0))
+    above = {root: 0}
+    for node in _walk(root):
+        kept = []
+        for c in node.children:
+            if isinstance(c, Node):
+                c.parent = node
+                above[c] = above[node] + (node.tag in CONTAINER_POINTS)
+                if c.named and (2 * points[c] <= points[root] or titles[c] + above[c] < titles[root]):
+                    continue
+            kept.append(c)
+        node.children = kept
+
+
 def _score(nodes: list[Node]) -> None:
     for node in reversed(nodes):
-        own = "".join(c[0] for c in node.children if not isinstance(c, Node)).strip()
+        own = _own_text(node)
         node.link_chars += sum(len(c[0].strip()) for c in node.children if not isinstance(c, Node) and c[1])
         node.chars += len(own)
         if node.parent:
             node.parent.chars += node.chars
             node.parent.link_chars += node.link_chars
         if own and node.tag not in HEADINGS:
-            points = 1 + own.count(",") + min(len(own) / 100, 3)
+            points = _points(own)
             share, above = 1.0, node.parent or node
             while above and share > 0.1:
                 above.score += points * share
@@ -215,6 +257,7 @@ def main_text(html: str | None) -> str:
     tree = PageTree()
     tree.feed(html or "")
     tree.close()
+    _drop_boilerplate(tree.root)
     nodes = _walk(tree.root)
     _score(nodes)
     return "\n".join(_blocks(_kept(nodes)))
