@@ -8,9 +8,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.llm import (chat, decontaminate, extract, line_dedup, packing, quality, secret_scan, sharding, simhash,
-                          toxicity)
+from ridegrid.llm import (chat, decontaminate, divergence, extract, line_dedup, mixing, packing, quality, resampling,
+                          secret_scan, sharding, simhash, toxicity)
 from ridegrid.llm.batches import map_slices
+from ridegrid.session import new_work_dir
 from ridegrid.sources.tables import table_path
 
 TOXIC_FROM = 0.5
@@ -116,3 +117,33 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier one has."""
     return line_dedup.drop_repeated_lines(read(spark, folder, "documents")).select("doc_id", "text", "lines_dropped")
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document looks like the benchmark, and the rank of the tenth drawn for that."""
+    scored = resampling.importance_scores(read(spark, folder, "documents").select("doc_id", "text"),
+                                          read(spark, folder, "benchmark"))
+    return resampling.rank_highest(scored.drop("text"), 10, F.col("n_words") >= 20).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, and for which shards."""
+    path = new_work_dir(spark, "sizes")
+    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+    read(spark, folder, "documents").select(
+        "doc_id", "source", size.alias("size"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    docs = spark.read.parquet(path)
+    targets = mixing.source_targets(docs)
+    columns = ["row", "doc_id", "source", "size", "words_taken", "shard"]
+    none = {"words_taken": F.lit(0).cast("bigint"), "shard": F.lit(None).cast("int")}
+    taken = (mixing.mix_sources(docs, targets).select(*columns).union(docs.withColumns(none).select(*columns))
+             .groupBy("row", "doc_id", "source", "size")
+             .agg(F.sum("words_taken").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")))
+    return (taken.join(F.broadcast(targets.withColumnRenamed("source", "name")), F.col("source").eqNullSafe(F.col("name")))
+            .select("doc_id", "size", "source_size", "target", "taken", "shards"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the words that mark them."""
+    return divergence.source_divergence(read(spark, folder, "documents"))
