@@ -12,19 +12,20 @@ from pyspark.sql.types import StructType
 SLICE_ROWS = 512
 
 
-def column_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[list[list]]:
-    """The batches' columns as Python lists, at most ``SLICE_ROWS`` rows at a time."""
+def column_slices(batches: Iterable[pa.RecordBatch], slice_rows: int = SLICE_ROWS) -> Iterator[list[list]]:
+    """The batches' columns as Python lists, at most ``slice_rows`` rows at a time."""
     for batch in batches:
-        for at in range(0, batch.num_rows, SLICE_ROWS):
-            yield [c.to_pylist() for c in batch.slice(at, SLICE_ROWS).columns]
+        for at in range(0, batch.num_rows, slice_rows):
+            yield [c.to_pylist() for c in batch.slice(at, slice_rows).columns]
 
 
-def map_slices(df: DataFrame, rows_of: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+def map_slices(df: DataFrame, rows_of: Callable[..., Iterable[tuple]], schema: str,
+               slice_rows: int = SLICE_ROWS) -> DataFrame:
     """``rows_of(*columns)`` gets a slice's columns and returns the result's rows."""
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
-        for columns in column_slices(batches):
+        for columns in column_slices(batches, slice_rows):
             rows = list(rows_of(*columns))
             if rows:
                 yield pa.RecordBatch.from_arrays(
