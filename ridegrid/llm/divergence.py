@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ridegrid.llm.batches import column_slices, map_slices
 from ridegrid.llm.joins import broadcast_if_small
 from ridegrid.llm.words import LETTERS, split_words
-from ridegrid.session import checkpoint_root
+from ridegrid.session import new_work_dir
 
 SCALE = 1_000_000_000
 # A source's number and a term's share in it are one number on a tree's path.
@@ -168,8 +168,10 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10) -> Dat
     Null texts, languages and sources count as empty ones, repeated rows count each, very long texts are read
     whole, other columns are ignored, and no documents give no rows.
     """
-    checkpoint_root(docs.sparkSession)
-    counts = term_counts(docs).checkpoint()
+    spark = docs.sparkSession
+    path = new_work_dir(spark, "terms")
+    term_counts(docs).write.parquet(path)
+    counts = spark.read.parquet(path)
     # Most terms are rare and leave here, before their parts are added up.
     common = (counts.groupBy("term", "lang").agg(F.sum("n").alias("lang_n"), F.sum("n_docs").alias("lang_docs"))
               .filter(F.col("lang_docs") >= min_docs).drop("lang_docs").checkpoint())
