@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -113,7 +114,9 @@ _WHITE_SPACE = re.compile(f"[^\\S{SEPARATORS}]+")
 
 
 def _words(text: str) -> list[str]:
-    """The text's words, in lower case as the tokenizer has them."""
+    """The text's words, composed and in lower case as the tokenizer has them."""
+    # Some letters come apart into a letter and a mark here, and are then no word of letters alone.
+    text = normalize("NFC", text)
     if "\u03a3" not in text:  # its lower case depends on its place, which the tokenizer ignores
         text = text.lower()
     if any(c in text for c in SEPARATORS):

@@ -1,6 +1,7 @@
 """Sharding and packing: exact sizes, whole contents."""
 
 import os
+import unicodedata
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -50,6 +51,18 @@ def test_windows_cover_everything_without_much_padding():
             assert at == length
 
 
+def test_every_character_has_the_tokenizer_s_ids():
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    tokenizer.encode_special_tokens = True
+    every = [chr(c) for c in range(1, 0x110000) if not 0xD800 <= c < 0xE000 and unicodedata.category(chr(c)) not in ("Co", "Cn")]
+    texts = [f"a{c}b {c} {c}." for c in every if ord(c) < 0x3400 or ord(c) > 0x9FFF and not 0xAC00 <= ord(c) < 0xD7A4 and ord(c) < 0x20000]
+    texts += [" ".join(every[i:i + 500]) for i in range(0, len(every), 500)] + ["पढ़ना লেখায় ড়"]
+    got = packing.WordEncoder(tokenizer.to_str()).encode(texts)
+    want = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    wrong = [t[:20] for t, g, w in zip(texts, got, want) if np.frombuffer(g, "<u4").tolist() != w.ids]
+    assert wrong == []
+
+
 def test_packed_ids_are_the_tokenizer_s(spark):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     rows = [r for r in odd_documents() if r[0] != 3]
