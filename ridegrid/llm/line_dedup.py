@@ -13,22 +13,22 @@ each other. Each then looks at the earliest alone, so no pairs are listed.
 Longer lines may differ in one word of five. They are found by an unbroken run
 of words that both have: of every ``RUN_WORDS`` words in a row, the passage of
 ``PASSAGE_WORDS`` with the least hash is a key, so lines with such a run share a
-key. Each line is compared with the first line that has the key and with the one
-just before it, so a passage that many lines quote costs no more than others. The
+key. Of equal lines only the first is looked at, and each is compared with the first line
+that has the key, so a passage that many lines quote costs no more than others. The
 edit distance of the whole lines decides.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegrid.llm.batches import column_slices, map_slices
+from ridegrid.llm.batches import map_slices
 from ridegrid.llm.joins import broadcast_if_small
 from ridegrid.session import checkpoint_root
 
@@ -45,7 +45,7 @@ BASE = 0x1B873593CC9E2D51 % PRIME
 BASE_INVERSE = pow(BASE, -1, PRIME)
 
 LINES_SCHEMA = ("doc_id bigint, version bigint, line_no int, digest binary, beside int, "
-                "half1 bigint, half2 bigint, half3 bigint, half4 bigint")
+                "half1 bigint, half2 bigint, half3 bigint, half4 bigint, passages array<bigint>")
 PLACE = ["doc_id", "version", "line_no"]
 PLACE_TYPE = "struct<doc_id: bigint, version: bigint, line_no: int>"
 
@@ -124,7 +124,8 @@ def within_share(a: str, b: str) -> bool:
     """Whether at most one word in ``WORDS_PER_EDIT`` differs between the lines."""
     x, y = a.split(), b.split()
     most = max(len(x), len(y)) // WORDS_PER_EDIT
-    return abs(len(x) - len(y)) <= most and word_distance(x, y) <= most
+    # Words that one line has more often than the other each cost an edit; counting them is quicker.
+    return (max(len(x), len(y)) - sum((Counter(x) & Counter(y)).values()) <= most) and word_distance(x, y) <= most
 
 
 class _WordHashes(dict):
@@ -133,13 +134,13 @@ class _WordHashes(dict):
         return found
 
 
-def passages(lines: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-    """Line number and key of the chosen passages of lines."""
+def passages(lines: list[list[str]]) -> list[list[int]]:
+    """Keys of the chosen passages of each line; none for lines under ``RUN_WORDS`` words."""
     hashes = _WordHashes()
     words = np.fromiter((hashes[w] for line in lines for w in line), np.uint64)
-    line_of = np.repeat(np.arange(len(lines)), [len(line) for line in lines])
     if len(words) < RUN_WORDS:
-        return line_of[:0], line_of[:0]
+        return [[] for _ in lines]
+    line_of = np.repeat(np.arange(len(lines)), [len(line) for line in lines])
     count = len(words) - PASSAGE_WORDS + 1
     keys = np.zeros(count, np.uint64)
     for i in range(PASSAGE_WORDS):
@@ -148,40 +149,63 @@ def passages(lines: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
     runs = len(words) - RUN_WORDS + 1
     least = np.lib.stride_tricks.sliding_window_view(keys, RUN_WORDS - PASSAGE_WORDS + 1).argmin(axis=1) + np.arange(runs)
     chosen = np.unique(least[line_of[:runs] == line_of[RUN_WORDS - 1:]])
-    return line_of[chosen], keys[chosen].view(np.int64)
+    found = keys[chosen].view(np.int64).tolist()
+    ends = np.searchsorted(line_of[chosen], np.arange(len(lines) + 1)).tolist()
+    return [found[start:end] for start, end in zip(ends, ends[1:])]
 
 
 def _lines(ids: list, versions: list, texts: list) -> Iterator[tuple]:
+    rows, long = [], []
     for doc_id, version, text in zip(ids, versions, texts):
         lines = [line.split() for line in text.split("\n")]
         full = sum(len(words) >= MIN_WORDS for words in lines)
         for line_no, words in enumerate(lines):
             # Short lines only matter beside others, whose number they carry.
             if len(words) >= MIN_WORDS or (words and full):
-                yield (doc_id, version, line_no, xxhash.xxh3_128_digest(" ".join(words)),
+                row = (doc_id, version, line_no, xxhash.xxh3_128_digest(" ".join(words)),
                        full if len(words) < MIN_WORDS else None, *halves(words))
+                if len(words) < RUN_WORDS:
+                    yield *row, None
+                else:
+                    rows.append(row)
+                    long.append(words)
+    yield from ((*row, keys) for row, keys in zip(rows, passages(long)))
 
 
-def _near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Places of distinct lines that have an earlier line one word away."""
-    halves_of_line = F.posexplode(F.array("half1", "half2", "half3", "half4")).alias("side", "half")
-    keyed = distinct.select("first", halves_of_line).filter("half is not null")
-    shared = keyed.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1").select("half")
-    places = keyed.join(shared, "half").groupBy("first").agg(
-        F.max(F.col("side") % 2 == 0).alias("front"), F.max(F.col("side") % 2 == 1).alias("back")).checkpoint()
-    wanted = places.groupBy("first.doc_id", "first.version").agg(
-        F.collect_list(F.struct("first.line_no", "front", "back")).alias("wanted"))
+def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``place`` and ``line`` (its text) of the distinct ``places``, a checkpoint."""
+    wanted = places.groupBy("place.doc_id", "place.version").agg(F.collect_list("place.line_no").alias("wanted"))
 
     def rows(ids, versions, chosen, texts):
-        for doc_id, version, of_doc, text in zip(ids, versions, chosen, texts):
+        for doc_id, version, numbers, text in zip(ids, versions, chosen, texts):
             lines = text.split("\n")
-            for c in of_doc:
-                yield (doc_id, version, c["line_no"]), c["front"], c["back"], lines[c["line_no"]]
+            yield from (((doc_id, version, n), lines[n]) for n in numbers)
 
-    lines = map_slices(
+    return map_slices(
         docs.join(broadcast_if_small(wanted, places.count()), ["doc_id", "version"])
         .select("doc_id", "version", "wanted", "text"), rows,
-        f"place {PLACE_TYPE}, front boolean, back boolean, line string").dropDuplicates(["place"]).checkpoint()
+        f"place {PLACE_TYPE}, line string").dropDuplicates(["place"])
+
+
+def _matching(pairs: DataFrame, lines: DataFrame, near: Callable[[str, str], bool]) -> DataFrame:
+    """``place`` of the pairs (``place``, ``other``) whose texts in ``lines`` are ``near``."""
+    texts = pairs.join(lines.select("place", "line"), "place").join(
+        lines.select(F.col("place").alias("other"), F.col("line").alias("other_line")), "other")
+
+    def verify(places, ours, theirs):
+        return ((p,) for p, a, b in zip(places, ours, theirs) if near(a, b))
+
+    return map_slices(texts.select("place", "line", "other_line"), verify, f"place {PLACE_TYPE}").distinct()
+
+
+def _near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Places of distinct lines that have an earlier line one word away."""
+    halves_of_line = F.posexplode(F.array("half1", "half2", "half3", "half4")).alias("side", "half")
+    keyed = distinct.select("first", halves_of_line).filter("half is not null")
+    shared = keyed.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1").select("half")
+    places = keyed.join(shared, "half").groupBy(F.col("first").alias("place")).agg(
+        F.max(F.col("side") % 2 == 0).alias("front"), F.max(F.col("side") % 2 == 1).alias("back")).checkpoint()
+    lines = _texts(docs, places.select("place")).join(broadcast_if_small(places), "place").checkpoint()
 
     def emit(places, fronts, backs, texts):
         for place, front, back, text in zip(places, fronts, backs, texts):
@@ -189,7 +213,7 @@ def _near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
             for at, variant in variants(words, front, back):
                 yield variant, len(words), at, place
 
-    emitted = map_slices(lines, emit, f"variant bigint, words int, at int, place {PLACE_TYPE}").checkpoint()
+    emitted = map_slices(lines.select("place", "front", "back", "line"), emit, f"variant bigint, words int, at int, place {PLACE_TYPE}").checkpoint()
     dropped = emitted.filter("at >= 0")
     # Lines equal but for the word at one place: each against the earliest.
     same_place = ["variant", "words", "at"]
@@ -200,72 +224,19 @@ def _near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     longer = dropped.join(whole, "variant").select(
         F.greatest("place", "other").alias("place"), F.least("place", "other").alias("other"))
     pairs = changed.union(longer).filter("place <> other").distinct()
-    texts = pairs.join(lines.select("place", "line"), "place").join(
-        lines.select(F.col("place").alias("other"), F.col("line").alias("other_line")), "other")
-
-    def verify(places, ours, theirs):
-        return ((p,) for p, a, b in zip(places, ours, theirs) if within_one_word(a, b))
-
-    return map_slices(texts.select("place", "line", "other_line"), verify,
-                      f"place {PLACE_TYPE}").distinct()
-
-
-PASSAGES = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("tag", pa.int16()), ("line_no", pa.int32())])
-
-
-def _passage_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for ids, tags, texts in column_slices(batches):
-        lines, owners = [], []
-        for doc, text in enumerate(texts):
-            for line_no, line in enumerate(text.split("\n")):
-                words = line.split()
-                if len(words) >= RUN_WORDS:
-                    lines.append(words)
-                    owners.append((ids[doc], tags[doc], line_no))
-        if lines:
-            line, key = passages(lines)
-            doc_id, tag, line_no = np.array(owners, np.int64).T[:, line]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c).cast(f.type) for c, f in zip((key, doc_id, tag, line_no), PASSAGES)], schema=PASSAGES)
-
-
-def _near_long_lines(docs: DataFrame) -> DataFrame:
-    """Places of lines that share a passage with an earlier one and differ in few words.
-
-    A short tag stands for the version here, to keep the many rows small; texts
-    are compared under the full place, so equal tags do no harm.
-    """
-    docs = docs.withColumn("tag", F.expr("cast(version % 32768 as smallint)"))
-    found = docs.select("doc_id", "tag", "text").mapInArrow(
-        _passage_batches, "key bigint, doc_id bigint, tag smallint, line_no int")
-    line = F.struct("doc_id", "tag", "line_no")
-    in_order = Window.partitionBy("key").orderBy("doc_id", "tag", "line_no")
-    pairs = (found.select(line.alias("line"), F.first(line).over(in_order).alias("first"), F.lag(line).over(in_order).alias("previous"))
-             .filter("line <> first").select("line", F.explode(F.array("first", "previous")).alias("other"))
-             .filter("line <> other").distinct().checkpoint())
-    wanted = (pairs.select(F.explode(F.array("line", "other")).alias("line")).distinct()
-              .groupBy("line.doc_id", "line.tag").agg(F.collect_list("line.line_no").alias("wanted")).checkpoint())
-
-    def rows(ids, tags, versions, chosen, texts):
-        for doc_id, tag, version, numbers, text in zip(ids, tags, versions, chosen, texts):
-            lines = text.split("\n")
-            for n in numbers:
-                if n < len(lines):
-                    yield (doc_id, tag, n), (doc_id, version, n), lines[n]
-
-    size = wanted.agg(F.sum(F.size("wanted"))).first()[0] or 0
-    texts = map_slices(docs.join(broadcast_if_small(wanted, size), ["doc_id", "tag"])
-                       .select("doc_id", "tag", "version", "wanted", "text"), rows,
-                       f"line struct<doc_id: bigint, tag: smallint, line_no: int>, place {PLACE_TYPE}, text string"
-                       ).dropDuplicates(["place"]).checkpoint()
-    both = pairs.join(texts, "line").join(
-        texts.select(F.col("line").alias("other"), F.col("place").alias("other_place"), F.col("text").alias("other_text")), "other")
+    return _matching(pairs, lines, within_one_word)
 
-    def verify(places, others, ours, theirs):
-        return ((max(tuple(p.values()), tuple(o.values())),) for p, o, a, b in zip(places, others, ours, theirs)
-                if p != o and within_share(a, b))
 
-    return map_slices(both.select("place", "other_place", "text", "other_text"), verify, f"place {PLACE_TYPE}").distinct()
+def _near_long_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Places of distinct lines that share a passage with an earlier one and differ in few words."""
+    keyed = distinct.select(F.col("first").alias("place"), F.explode("passages").alias("key"))
+    # Most passages occur once and leave here, by a count that is combined before it moves.
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key").checkpoint()
+    shared = keyed.join(broadcast_if_small(shared), "key").checkpoint()
+    pairs = (shared.join(shared.groupBy("key").agg(F.min("place").alias("other")), "key")
+             .filter("place > other").select("place", "other").distinct().checkpoint())
+    places = pairs.select("place").union(pairs.select("other")).distinct().checkpoint()
+    return _matching(pairs, _texts(docs, places).checkpoint(), within_share)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -275,15 +246,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = map_slices(docs.select("doc_id", "version", "text"), _lines, LINES_SCHEMA).checkpoint()
     distinct = lines.groupBy("digest").agg(
         F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("copies"),
-        *(F.max(f"half{i}").alias(f"half{i}") for i in range(1, 5))).checkpoint()
-    near = _near_copies(docs, distinct).select(F.col("place").alias("first"), F.lit(True).alias("near"))
+        *(F.max(f"half{i}").alias(f"half{i}") for i in range(1, 5)), F.first("passages").alias("passages")).checkpoint()
+    near = (_near_copies(docs, distinct).union(_near_long_lines(docs, distinct)).distinct()
+            .select(F.col("place").alias("first"), F.lit(True).alias("near")))
     judged = (distinct.join(near, "first", "left")
               .filter("copies > 1 or near").select("digest", "first", F.coalesce("near", F.lit(False)).alias("near")))
     repeated = (lines.select("digest", *PLACE, "beside").join(judged, "digest")
                 .filter(F.col("near") | (F.struct(*PLACE) != F.col("first"))).select(*PLACE, "beside"))
     full, short = (F.collect_set(F.when(which, F.col("line_no"))) for which in (F.isnull("beside"), F.isnotnull("beside")))
-    return (repeated.union(_near_long_lines(docs).select("place.*", F.lit(None).cast("int").alias("beside")))
-            .groupBy("doc_id", "version").agg(full.alias("full"), short.alias("short"), F.max("beside").alias("beside"))
+    return (repeated.groupBy("doc_id", "version").agg(full.alias("full"), short.alias("short"), F.max("beside").alias("beside"))
             .select("doc_id", "version", F.when(F.size("full") == F.col("beside"), F.concat("full", "short"))
                     .otherwise(F.col("full")).alias("repeated"))
             .filter(F.size("repeated") > 0).checkpoint())
@@ -305,15 +276,14 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     treated alike. All other columns stay as they are. ``lines_dropped`` is
     null-free; a document can end up with an empty text.
     """
-    own = docs.columns
-    found = repeated_lines(docs).select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"),
-                                        F.col("repeated").alias("_repeated"))
-    numbers = found.agg(F.sum(F.size("_repeated"))).first()[0] or 0
-    joined = docs.join(broadcast_if_small(found, numbers), (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left")
-    lines = F.split("text", "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_repeated"))
-    text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(
+    found = repeated_lines(docs)
+    numbers = found.agg(F.sum(F.size("repeated"))).first()[0] or 0
+    own = F.col("own")
+    joined = docs.select(F.struct("*").alias("own")).join(
+        broadcast_if_small(found, numbers), (own["doc_id"] == F.col("doc_id")) & (F.xxhash64(own["text"]) == F.col("version")), "left")
+    lines = F.split(own["text"], "\n", -1)
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeated"))
+    text = F.when(F.col("repeated").isNull(), own["text"]).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    dropped = F.coalesce(F.size("_repeated"), F.lit(0))
-    return joined.select(*(text.alias(c) if c == "text" else F.col(f"`{c}`") for c in own if c != "lines_dropped"),
-                         F.when(F.col("_repeated").isNull(), 0).otherwise(dropped).alias("lines_dropped"))
+    return joined.select(*((text if c == "text" else own[c]).alias(c) for c in docs.columns if c != "lines_dropped"),
+                         F.when(F.col("repeated").isNull(), 0).otherwise(F.size("repeated")).alias("lines_dropped"))
