@@ -89,9 +89,8 @@ def variants(words: list[str], front: bool = False, back: bool = False) -> Itera
         before += term
 
 
-def within_one_word(a: str, b: str) -> bool:
+def within_one_word(x: list[str], y: list[str]) -> bool:
     """Whether the lines' words are at edit distance 0 or 1."""
-    x, y = a.split(), b.split()
     if abs(len(x) - len(y)) > 1:
         return False
     i = 0
@@ -120,12 +119,14 @@ def word_distance(a: list[str], b: list[str]) -> int:
     return distance
 
 
-def within_share(a: str, b: str) -> bool:
-    """Whether at most one word in ``WORDS_PER_EDIT`` differs between the lines."""
+def are_near(a: str, b: str) -> bool:
+    """Whether one word differs or, in lines of ``RUN_WORDS``, at most one in ``WORDS_PER_EDIT``."""
     x, y = a.split(), b.split()
+    if min(len(x), len(y)) < RUN_WORDS:
+        return within_one_word(x, y)
     most = max(len(x), len(y)) // WORDS_PER_EDIT
     # Words that one line has more often than the other each cost an edit; counting them is quicker.
-    return (max(len(x), len(y)) - sum((Counter(x) & Counter(y)).values()) <= most) and word_distance(x, y) <= most
+    return max(len(x), len(y)) - sum((Counter(x) & Counter(y)).values()) <= most and word_distance(x, y) <= most
 
 
 class _WordHashes(dict):
@@ -172,71 +173,86 @@ def _lines(ids: list, versions: list, texts: list) -> Iterator[tuple]:
     yield from ((*row, keys) for row, keys in zip(rows, passages(long)))
 
 
-def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``place`` and ``line`` (its text) of the distinct ``places``, a checkpoint."""
-    wanted = places.groupBy("place.doc_id", "place.version").agg(F.collect_list("place.line_no").alias("wanted"))
+def _texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``place`` and ``other`` of the pairs, a checkpoint, with the ``line`` at ``place``."""
+    wanted = pairs.groupBy("place.doc_id", "place.version").agg(
+        F.collect_list(F.struct("place.line_no", "other")).alias("wanted"))
 
     def rows(ids, versions, chosen, texts):
-        for doc_id, version, numbers, text in zip(ids, versions, chosen, texts):
+        for doc_id, version, of_doc, text in zip(ids, versions, chosen, texts):
             lines = text.split("\n")
-            yield from (((doc_id, version, n), lines[n]) for n in numbers)
+            yield from (((doc_id, version, w["line_no"]), w["other"], lines[w["line_no"]]) for w in of_doc)
 
     return map_slices(
-        docs.join(broadcast_if_small(wanted, places.count()), ["doc_id", "version"])
+        docs.join(broadcast_if_small(wanted, 2 * pairs.count()), ["doc_id", "version"])
         .select("doc_id", "version", "wanted", "text"), rows,
-        f"place {PLACE_TYPE}, line string").dropDuplicates(["place"])
+        f"place {PLACE_TYPE}, other {PLACE_TYPE}, line string")
+
+
+def _line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``place`` and ``line`` of distinct places, a checkpoint."""
+    alone = places.select("place", F.lit(None).cast(PLACE_TYPE).alias("other"))
+    # Rows that repeat a document repeat its lines.
+    return _texts(docs, alone).select("place", "line").dropDuplicates(["place"])
 
 
-def _matching(pairs: DataFrame, lines: DataFrame, near: Callable[[str, str], bool]) -> DataFrame:
-    """``place`` of the pairs (``place``, ``other``) whose texts in ``lines`` are ``near``."""
-    texts = pairs.join(lines.select("place", "line"), "place").join(
-        lines.select(F.col("place").alias("other"), F.col("line").alias("other_line")), "other")
+def _near_lines(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``first``, the places of pairs whose line is near to the ``other``."""
+    pairs = pairs.distinct().checkpoint()
+    others = _line_texts(docs, pairs.select(F.col("other").alias("place")).distinct().checkpoint()).select(
+        F.col("place").alias("other"), F.col("line").alias("other_line")).checkpoint()
+    size = others.agg(F.sum(F.octet_length("other_line") + 32)).first()[0] or 0
 
     def verify(places, ours, theirs):
-        return ((p,) for p, a, b in zip(places, ours, theirs) if near(a, b))
+        return ((p,) for p, a, b in zip(places, ours, theirs) if are_near(a, b))
 
-    return map_slices(texts.select("place", "line", "other_line"), verify, f"place {PLACE_TYPE}").distinct()
+    both = _texts(docs, pairs).join(broadcast_if_small(others, size // 32), "other")
+    return map_slices(both.select("place", "line", "other_line"), verify, f"first {PLACE_TYPE}").distinct()
 
 
 def _near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Places of distinct lines that have an earlier line one word away."""
+    """``place`` and earlier ``other`` of distinct lines that may be one word apart."""
     halves_of_line = F.posexplode(F.array("half1", "half2", "half3", "half4")).alias("side", "half")
     keyed = distinct.select("first", halves_of_line).filter("half is not null")
     shared = keyed.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1").select("half")
     places = keyed.join(shared, "half").groupBy(F.col("first").alias("place")).agg(
         F.max(F.col("side") % 2 == 0).alias("front"), F.max(F.col("side") % 2 == 1).alias("back")).checkpoint()
-    lines = _texts(docs, places.select("place")).join(broadcast_if_small(places), "place").checkpoint()
+    # Numbered in the order of their places, as numbers take less room in the many variants.
+    lines = (_line_texts(docs, places).join(broadcast_if_small(places), "place")
+             .repartitionByRange("place").sortWithinPartitions("place")
+             .withColumn("id", F.monotonically_increasing_id()).checkpoint())
 
-    def emit(places, fronts, backs, texts):
-        for place, front, back, text in zip(places, fronts, backs, texts):
+    def emit(ids, fronts, backs, texts):
+        for number, front, back, text in zip(ids, fronts, backs, texts):
             words = text.split()
             for at, variant in variants(words, front, back):
-                yield variant, len(words), at, place
+                yield variant, len(words), at, number
 
-    emitted = map_slices(lines.select("place", "front", "back", "line"), emit, f"variant bigint, words int, at int, place {PLACE_TYPE}").checkpoint()
+    emitted = map_slices(lines.select("id", "front", "back", "line"), emit,
+                         "variant bigint, words int, at int, id bigint").checkpoint()
     dropped = emitted.filter("at >= 0")
     # Lines equal but for the word at one place: each against the earliest.
     same_place = ["variant", "words", "at"]
-    earliest = dropped.groupBy(*same_place).agg(F.min("place").alias("other"), F.count("*").alias("n"))
-    changed = dropped.join(earliest.filter("n > 1").drop("n"), same_place).filter("place > other").select("place", "other")
+    earliest = dropped.groupBy(*same_place).agg(F.min("id").alias("other"), F.count("*").alias("n"))
+    changed = dropped.join(earliest.filter("n > 1").drop("n"), same_place).filter("id > other").select("id", "other")
     # A line and those with one word more.
-    whole = emitted.filter("at = -1").select("variant", F.col("place").alias("other"))
-    longer = dropped.join(whole, "variant").select(
-        F.greatest("place", "other").alias("place"), F.least("place", "other").alias("other"))
-    pairs = changed.union(longer).filter("place <> other").distinct()
-    return _matching(pairs, lines, within_one_word)
+    whole = emitted.filter("at = -1").select("variant", F.col("id").alias("other"))
+    longer = dropped.join(broadcast_if_small(whole, lines.count()), "variant").select(
+        F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other"))
+    ids = changed.union(longer).filter("id <> other").distinct()
+    places = lines.select("id", "place")
+    return ids.join(places, "id").join(places.toDF("other", "other_place"), "other").select(
+        "place", F.col("other_place").alias("other"))
 
 
-def _near_long_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Places of distinct lines that share a passage with an earlier one and differ in few words."""
+def _lines_with_a_passage(distinct: DataFrame) -> DataFrame:
+    """``place`` of long distinct lines and ``other``, the first line that has one of their passages."""
     keyed = distinct.select(F.col("first").alias("place"), F.explode("passages").alias("key"))
     # Most passages occur once and leave here, by a count that is combined before it moves.
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key").checkpoint()
     shared = keyed.join(broadcast_if_small(shared), "key").checkpoint()
-    pairs = (shared.join(shared.groupBy("key").agg(F.min("place").alias("other")), "key")
-             .filter("place > other").select("place", "other").distinct().checkpoint())
-    places = pairs.select("place").union(pairs.select("other")).distinct().checkpoint()
-    return _matching(pairs, _texts(docs, places).checkpoint(), within_share)
+    return (shared.join(shared.groupBy("key").agg(F.min("place").alias("other")), "key")
+            .filter("place > other").select("place", "other"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -247,11 +263,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     distinct = lines.groupBy("digest").agg(
         F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("copies"),
         *(F.max(f"half{i}").alias(f"half{i}") for i in range(1, 5)), F.first("passages").alias("passages")).checkpoint()
-    near = (_near_copies(docs, distinct).union(_near_long_lines(docs, distinct)).distinct()
-            .select(F.col("place").alias("first"), F.lit(True).alias("near")))
-    judged = (distinct.join(near, "first", "left")
-              .filter("copies > 1 or near").select("digest", "first", F.coalesce("near", F.lit(False)).alias("near")))
-    repeated = (lines.select("digest", *PLACE, "beside").join(judged, "digest")
+    near = _near_lines(docs, _near_copies(docs, distinct).union(_lines_with_a_passage(distinct)))
+    near = near.withColumn("near", F.lit(True)).checkpoint()
+    judged = (distinct.select("digest", "first", "copies").join(broadcast_if_small(near), "first", "left")
+              .filter("copies > 1 or near").select("digest", "first", F.coalesce("near", F.lit(False)).alias("near")).checkpoint())
+    repeated = (lines.select("digest", *PLACE, "beside").join(broadcast_if_small(judged), "digest")
                 .filter(F.col("near") | (F.struct(*PLACE) != F.col("first"))).select(*PLACE, "beside"))
     full, short = (F.collect_set(F.when(which, F.col("line_no"))) for which in (F.isnull("beside"), F.isnotnull("beside")))
     return (repeated.groupBy("doc_id", "version").agg(full.alias("full"), short.alias("short"), F.max("beside").alias("beside"))
