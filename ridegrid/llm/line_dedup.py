@@ -250,8 +250,10 @@ def _lines_with_a_passage(distinct: DataFrame) -> DataFrame:
     keyed = distinct.select(F.col("first").alias("place"), F.explode("passages").alias("key"))
     # Most passages occur once and leave here, by a count that is combined before it moves.
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key").checkpoint()
-    shared = keyed.join(broadcast_if_small(shared), "key").checkpoint()
-    return (shared.join(shared.groupBy("key").agg(F.min("place").alias("other")), "key")
+    n_keys = shared.count()
+    shared = keyed.join(broadcast_if_small(shared, n_keys), "key").checkpoint()
+    first = shared.groupBy("key").agg(F.min("place").alias("other"))
+    return (shared.join(broadcast_if_small(first, n_keys), "key")
             .filter("place > other").select("place", "other"))
 
 
