@@ -29,7 +29,8 @@ def bill_trips(riding: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame
     agg = riding.groupBy(*keys).agg(
         F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"),
         F.min("odometer_km").alias("_odo_min"), F.max("odometer_km").alias("_odo_max"))
-    distance = (F.col("_odo_max") - F.col("_odo_min")).cast("decimal(10,3)")
+    # Null, like a missing odometer, if two readings are further apart than a distance can be.
+    distance = (F.col("_odo_max") - F.col("_odo_min")).try_cast("decimal(10,3)")
     return agg.select(
         "trip_id", "scooter_id", "started_at", "ended_at",
         distance.alias("distance_km"),

@@ -23,14 +23,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.functions.scalar import as_date, instant, utc_date
 from ridegrid.operators import rollups
 from ridegrid.operators.merge import keyed_merge
 from ridegrid.schemas import HOTSPOT_COLUMNS, HOTSPOT_KEY, REVENUE_COLUMNS, TRIP_COLUMNS
-from ridegrid.session import new_work_dir
 from ridegrid.sources.tables import FleetStore
 
 TRIP_MEASURES = ["ended_at", "distance_km", "duration_min", "revenue_tl"]
@@ -57,13 +56,9 @@ def assert_no_shared_trip_ids(bills: DataFrame) -> None:
         raise SharedTripIdError(f"trip ids billed on more than one vehicle: {ids}")
 
 
-def upsert_trips(store: FleetStore, bills: DataFrame, now: dt.datetime | str,
-                 checked: bool = False) -> None:
-    """Merge one day's bills into stored trips (vehicle, start, creation kept)."""
-    if not checked:
-        assert_no_shared_trip_ids(bills)
+def _trips_on_touched_days(store: FleetStore, bills: DataFrame) -> DataFrame:
+    """Stored trips of all partitions that hold a re-billed trip or take a new one."""
     stored = store.read("trips", with_partition=True)
-    # Partitions to rewrite: where re-billed trips live, and the new trips' days.
     touched = (stored.select("trip_id", "start_date").join(bills.select("trip_id"), "trip_id", "left_semi")
                .select("start_date")
                .unionByName(bills.select(utc_date("started_at").alias("start_date")))
@@ -73,8 +68,13 @@ def upsert_trips(store: FleetStore, bills: DataFrame, now: dt.datetime | str,
     dated = stored.join(F.broadcast(touched), "start_date", "left_semi")
     undated = stored.filter(F.col("start_date").isNull()).join(
         F.broadcast(touched.select(F.col("start_date").alias("_day"))), F.col("start_date").eqNullSafe(F.col("_day")), "left_semi")
-    stored_touched = dated.unionByName(undated).select(*TRIP_COLUMNS)
-    merged = keyed_merge(stored_touched, bills.select(*TRIP_COLUMNS[:-1]), ["trip_id"],
+    return dated.unionByName(undated).select(*TRIP_COLUMNS)
+
+
+def upsert_trips(store: FleetStore, bills: DataFrame, now: dt.datetime | str) -> None:
+    """Merge one day's bills into stored trips (vehicle, start, creation kept)."""
+    assert_no_shared_trip_ids(bills)
+    merged = keyed_merge(_trips_on_touched_days(store, bills), bills.select(*TRIP_COLUMNS[:-1]), ["trip_id"],
                          TRIP_MEASURES, TRIP_COLUMNS, {"created_at": instant(now)})
     store.overwrite_partitions("trips", merged)
 
@@ -99,55 +99,62 @@ def upsert_revenue(store: FleetStore, report_date: dt.date | str, now: dt.dateti
 
 
 def daily_summary(store: FleetStore, telemetry: DataFrame, report_date: dt.date | str,
-                  now: dt.datetime | str | None = None,
-                  day_bills: DataFrame | None = None,
-                  day_cells: DataFrame | None = None,
-                  checked: bool = False) -> None:
-    """Run the nightly job for one report day.
-
-    ``day_bills`` / ``day_cells`` may be given precomputed (the replay
-    bills all days in one pass); otherwise they are computed from
-    ``telemetry`` for the day (then saved once to the checkpoint folder).
-    ``checked`` says the bills were already checked for shared trip ids.
-    ``now`` defaults to 02:00 UTC the next day.
-    """
+                  now: dt.datetime | str | None = None) -> None:
+    """Run the nightly job for one report day; ``now`` defaults to 02:00 UTC the next day."""
     day = as_date(report_date)
     now = now or nightly_now(day)
-    if day_bills is None:
-        bills = rollups.trip_summaries(telemetry, day).checkpoint(eager=True)
-    else:
-        bills = day_bills
-    bills = bills.select(*TRIP_COLUMNS[:-1])
-    upsert_trips(store, bills, now, checked=checked)
-    cells = day_cells if day_cells is not None else rollups.hotspot_cells(telemetry, day)
-    upsert_hotspots(store, cells, day)
+    bills = rollups.trip_summaries(telemetry, day).checkpoint(eager=True)
+    upsert_trips(store, bills.select(*TRIP_COLUMNS[:-1]), now)
+    upsert_hotspots(store, rollups.hotspot_cells(telemetry, day), day)
     upsert_revenue(store, day, now)
 
 
-def _saved_by_day(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once, partitioned so that each night reads its own day only."""
-    path = new_work_dir(df.sparkSession, purpose)
-    df.repartition("report_date").write.partitionBy("report_date").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+def _run_time(day: str, now: dt.datetime | str | None) -> Column:
+    """``now``, or else 02:00 UTC on the day after the one in column ``day``."""
+    return instant(now) if now is not None else F.timestamp_seconds((F.unix_date(day) + 1) * 86_400 + 7_200)
+
+
+def fold_nights(stored: DataFrame, parts: DataFrame, now: dt.datetime | str | None = None) -> DataFrame:
+    """What ``stored`` trips become when each night merges its ``parts`` in turn.
+
+    A trip keeps its stored vehicle, start and creation time, or takes them from
+    its first part; its measures are those of its last part. ``first_km`` and
+    ``first_tl`` are its distance and fare as they stood after the night of its
+    start day, which is when revenue counts it. A trip has at most one part a day.
+    """
+    measures = ["scooter_id", "started_at", *TRIP_MEASURES]
+    stored_rows = stored.select("trip_id", F.struct(*TRIP_COLUMNS[1:]).alias("old"))
+    part_rows = parts.select("trip_id", F.struct("report_date", *measures).alias("part"))
+    trips = (stored_rows.unionByName(part_rows, allowMissingColumns=True).groupBy("trip_id")
+             .agg(F.first("old", ignorenulls=True).alias("old"), F.sort_array(F.collect_list("part")).alias("parts"))
+             .withColumns({"first": F.get("parts", F.lit(0)), "last": F.get("parts", F.size("parts") - 1)})
+             .withColumn("first_day", F.col("first.report_date")))
+
+    def pick(known: str, new: str, column: str, otherwise: str) -> Column:
+        return F.when(F.col(known).isNotNull(), F.col(f"{known}.{new}")).otherwise(F.col(f"{otherwise}.{new}")).alias(column)
+
+    created = F.when(F.col("old").isNotNull(), F.col("old.created_at")).otherwise(_run_time("first_day", now))
+    trips = trips.select("trip_id", "old", "parts", *(pick("old", c, c, "first") for c in ("scooter_id", "started_at")),
+                         *(pick("last", c, c, "old") for c in TRIP_MEASURES), created.alias("created_at"))
+    until_start = F.filter("parts", lambda p: p["report_date"] <= utc_date("started_at"))
+    return (trips.withColumn("then", F.get(until_start, F.size(until_start) - 1))
+            .select(*TRIP_COLUMNS, pick("then", "distance_km", "first_km", "old"), pick("then", "revenue_tl", "first_tl", "old")))
 
 
 def daily_summary_replay(store: FleetStore, telemetry: DataFrame,
                          first_day: dt.date | str, last_day: dt.date | str,
                          now: dt.datetime | str | None = None, riding_days_only: bool = False) -> list[dt.date]:
-    """Re-run the nightly job for each day from ``first_day`` to ``last_day``,
-    in ascending order, each with ``now`` or else the next day 02:00 UTC.
+    """Bring the rollups to where nightly jobs for ``first_day`` to ``last_day``, in ascending order, would.
 
-    ``riding_days_only`` skips days without trip readings. Returns the days run.
-    Telemetry is scanned once: all per-day trip parts and cells of the range
-    are computed in one pass and saved, then each night merges its slice.
+    Each night has ``now`` or else the next day 02:00 UTC. ``riding_days_only``
+    skips days without trip readings. Returns the days run. All nights merge in
+    one pass over each table, so the number of Spark jobs does not grow with them.
     """
     start, end = as_date(first_day), as_date(last_day)
     lo, hi = instant(start), instant(end + dt.timedelta(days=1))
     in_range = telemetry.filter((F.col("ts") >= lo) & (F.col("ts") < hi))
-    parts = _saved_by_day(rollups.trip_day_parts(in_range), "replay-parts")
-    cells = _saved_by_day(rollups.hotspots_range(in_range), "replay-cells")
-    # Every night's check at once, before the first write: the saved parts
-    # hold one row per (trip, vehicle, day).
+    parts = rollups.trip_day_parts(in_range).checkpoint()
+    # Every night's check at once, before the first write: there is one part per trip, vehicle and day.
     shared = (parts.groupBy("report_date", "trip_id").count().filter(F.col("count") > 1)
               .limit(5).collect())
     if shared:
@@ -157,11 +164,25 @@ def daily_summary_replay(store: FleetStore, telemetry: DataFrame,
         days = sorted(r.report_date for r in parts.select("report_date").distinct().collect())
     else:
         days = [start + dt.timedelta(days=n) for n in range((end - start).days + 1)]
-    for day in days:
-        daily_summary(store, telemetry, day, now,
-                      day_bills=parts.filter(F.col("report_date") == F.lit(day)),
-                      day_cells=cells.filter(F.col("report_date") == F.lit(day)),
-                      checked=True)
+
+    # Revenue also counts stored trips of these days that have no part. One row a day.
+    run = store.spark.createDataFrame([(day,) for day in days], "report_date date")
+    day_rows = run.select(F.lit(None).cast("string").alias("trip_id"),
+                          F.timestamp_seconds(F.unix_date("report_date") * 86_400).alias("started_at"))
+    stored = _trips_on_touched_days(store, parts.select("trip_id", "started_at").unionByName(day_rows))
+    trips = fold_nights(stored, parts, now).checkpoint()
+    store.overwrite_partitions("trips", trips)
+
+    months = F.col("report_month").between(F.lit(start.replace(day=1)), F.lit(end.replace(day=1)))
+    cells = rollups.hotspots_range(in_range)
+    store.overwrite_partitions("daily_hotspots", keyed_merge(
+        store.read_partitions("daily_hotspots", months), cells, HOTSPOT_KEY, HOTSPOT_MEASURES, HOTSPOT_COLUMNS))
+
+    started = trips.select(utc_date("started_at").alias("report_date"), F.col("first_km").alias("distance_km"),
+                           F.col("first_tl").alias("revenue_tl")).join(F.broadcast(run), "report_date", "left_semi")
+    totals = rollups.revenue_totals(started).withColumn("created_at", _run_time("report_date", now))
+    store.overwrite_partitions("daily_revenue", keyed_merge(
+        store.read_partitions("daily_revenue", months), totals, ["report_date"], REVENUE_MEASURES, REVENUE_COLUMNS))
     return days
 
 
