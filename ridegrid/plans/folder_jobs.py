@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.operators import alerts as alert_ops
-from ridegrid.operators import dashboard, filters, forecast, ingest, quality, rollups, vehicles
+from ridegrid.operators import dashboard, filters, forecast, ingest, missed_fares as missed, quality, rollups, vehicles
 from ridegrid.plans import archive, nightly, refresh
 from ridegrid.plans import ingest as ingest_plan
 from ridegrid.schemas import (ALERT_COLUMNS, HOTSPOT_COLUMNS, REVENUE_COLUMNS,
@@ -28,6 +28,7 @@ from ridegrid.sources.tables import FleetStore, read_table, table_stream
 from ridegrid.streaming import counters
 from ridegrid.streaming import ingest as stream_ingest
 from ridegrid.streaming.resume import ingest_with_restart
+from ridegrid.streaming.resume import work_off_backlog as work_off
 
 log = logging.getLogger(__name__)
 
@@ -306,6 +307,10 @@ def revenue_whole_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.revenue_whole_trip(_table(spark, data_dir, "telemetry"))
 
 
+def missed_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return missed.missed_fares(_table(spark, data_dir, "telemetry"), _table(spark, data_dir, "trips"))
+
+
 def upsert_trips(spark: SparkSession, data_dir: str, report_date: str = "2026-03-02",
                  now: str = "2026-03-03T02:00:00+00:00") -> DataFrame:
     store = seeded_store(spark, data_dir, "trips", ["trips"])
@@ -376,6 +381,12 @@ def stream_resume(spark: SparkSession, data_dir: str, now: str = LOAD_TIME) -> D
     return store.read("telemetry")
 
 
+def work_off_backlog(spark: SparkSession, data_dir: str, now: str = LOAD_TIME) -> DataFrame:
+    """The log of batches in which the log lines of an outage were loaded."""
+    store = seeded_store(spark, data_dir, "backlog", ["telemetry", "alerts"])
+    return work_off(_table(spark, data_dir, "wire_lines"), store, new_work_dir(spark, "backlog-batches"), now)
+
+
 def stream_alert_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert documents the routing stream added to the alert store."""
     store = seeded_store(spark, data_dir, "stream-alerts", ["alerts"])

@@ -65,15 +65,16 @@ def _store_schema(name: str) -> T.StructType:
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str,
-                 max_files_per_batch: int | None = None) -> DataFrame:
+                 max_files_per_batch: int | None = None, max_bytes_per_batch: int = 1 << 30) -> DataFrame:
     """``<base_dir>/<name>.parquet`` as a stream with the table's declared schema.
 
     The table may be one file (the stream watches ``base_dir`` for files of
-    that name) or a folder of part files (the stream watches the folder).
+    that name) or a folder of part files (the stream watches the folder). A
+    batch takes ``max_files_per_batch`` files or, if that is not given, files of
+    up to ``max_bytes_per_batch``; a larger file is a batch of its own.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    limit = ("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else ("maxBytesPerTrigger", max_bytes_per_batch)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option(*limit)
     path = table_path(base_dir, name)
     if is_directory(spark, path):
         return reader.parquet(path)
