@@ -24,13 +24,20 @@ KNOWN_FORMS = {
     # Shorter runs can't reach the least length, so the pattern need not stop at them.
     "hex": (r"([0-9a-f]{16,})", 1, 16),
 }
-# The lookahead passes over long words without a digit.
-CANDIDATE = r"((?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,})"
+CANDIDATE = r"([A-Za-z0-9+/_=-]{20,})"
 KINDS = [*KNOWN_FORMS, "random"]
 SPAN = "struct<start: bigint, rank: int, end: bigint>"
 
+# Vowels first and the commonest consonants last. Words alternate between the two, which the
+# tests of runs and of neighbours then see, while random letters stay random in any order.
+LETTERS = "aeiouyqjxzkvwpgbfmcdhlstrn"
+
 # Alphabets in the order in which encodings are tried.
 ENCODINGS = [
+    ("^[0-9]+$", "0123456789"),
+    ("^[a-z]+$", LETTERS),
+    ("^[A-Z]+$", LETTERS.upper()),
+    ("^[A-Za-z]+$", "".join(c + c.upper() for c in LETTERS)),
     ("^[0-9a-f]+$", "0123456789abcdef"),
     ("^[0-9A-F]+$", "0123456789ABCDEF"),
     ("^[A-Z2-7]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
@@ -39,6 +46,8 @@ ENCODINGS = [
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
 FALSE_DISCOVERY = 0.05
+# Matches are added up in blocks, as each step copies what was found so far.
+BLOCK = 128
 # p-values are counted in steps of a tenth of a decimal order, down to 1e-12.
 P_STEPS, P_LAST = 10, 120
 
@@ -48,10 +57,9 @@ def _positions(text: Column, pattern: str, group: int) -> Column:
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     counted = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     before = F.split(text, pattern, -1)
-    zipped = F.arrays_zip(F.transform(F.slice(before, 1, F.size(whole)), F.length).alias("gap"),
-                          whole.alias("hit"), F.transform(counted, F.length).alias("counted"))
+    matches = F.arrays_zip(F.transform(F.slice(before, 1, F.size(whole)), F.length).alias("gap"),
+                           whole.alias("hit"), F.transform(counted, F.length).alias("counted"))
     none = F.array().cast("array<struct<start: bigint, end: bigint, hit: string, counted: int>>")
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("found"))
 
     def step(state, m):
         begin = state["at"] + m["gap"]
@@ -59,7 +67,24 @@ def _positions(text: Column, pattern: str, group: int) -> Column:
         return F.struct(end.alias("at"), F.array_append(state["found"], F.struct(
             begin.alias("start"), end.alias("end"), m["hit"].alias("hit"), m["counted"].alias("counted"))).alias("found"))
 
-    return F.aggregate(zipped, start, step, lambda s: s["found"])
+    def block(s, number):
+        return F.slice(s["matches"], number * BLOCK + 1, F.lit(BLOCK))
+
+    def begins(s):
+        """Where each block begins in the text."""
+        lengths = F.transform(s["numbers"], lambda i: F.aggregate(
+            block(s, i), F.lit(0).cast("bigint"), lambda n, m: n + m["gap"] + F.length(m["hit"])))
+        return F.aggregate(lengths, F.array(F.lit(0).cast("bigint")), lambda at, n: F.array_append(at, F.element_at(at, -1) + n))
+
+    def located(s):
+        return F.flatten(F.transform(F.arrays_zip(s["numbers"].alias("number"), F.slice(begins(s), 1, F.size(s["numbers"])).alias("at")),
+                                     lambda b: F.aggregate(block(s, b["number"]), F.struct(b["at"], none.alias("found")), step,
+                                                           lambda state: state["found"])))
+
+    numbers = F.sequence(F.lit(0), F.call_function("div", F.size(whole), F.lit(BLOCK)).cast("int"))
+    # A one-element array lets the steps refer to the matches without searching again.
+    once = F.array(F.struct(matches.alias("matches"), numbers.alias("numbers")))
+    return F.get(F.transform(once, located), F.lit(0))
 
 
 def known_spans(text: Column) -> Column:
@@ -101,16 +126,17 @@ def randomness(hit: Column) -> Column:
         serial = 2 * _normal_tail(F.abs(products / ((k * k - 1) / 12)) / F.sqrt(n - 1))
         return F.least(F.lit(1.0), 3 * F.least(uniform, runs, serial))
 
-    values = F.transform(F.split(code, ""), lambda c: F.pmod(F.instr(alphabet, c) - 1, F.length(alphabet)))
-    # A one-element array lets the tests refer to the values without computing them again.
-    once = F.array(F.struct(values.alias("values"), F.length(alphabet).alias("k")))
-    return F.get(F.transform(once, tests), F.lit(0))
+    # One-element arrays let each step refer to the one before without computing it again.
+    known = F.array(F.struct(code.alias("code"), alphabet.alias("alphabet")))
+    numbered = F.transform(known, lambda s: F.struct(
+        F.transform(F.split(s["code"], ""), lambda c: F.pmod(F.instr(s["alphabet"], c) - 1, F.length(s["alphabet"]))).alias("values"),
+        F.length(s["alphabet"]).alias("k")))
+    return F.get(F.transform(numbered, tests), F.lit(0))
 
 
 def _candidates(text: Column) -> Column:
-    """Runs of key characters with both letters and digits, each with its p-value."""
-    mixed = F.filter(_positions(text, CANDIDATE, 1), lambda m: m["hit"].rlike("[A-Za-z]"))
-    tested = F.transform(mixed, lambda m: F.struct(m["start"], m["end"], randomness(m["hit"]).alias("p")))
+    """Runs of key characters, each with its p-value."""
+    tested = F.transform(_positions(text, CANDIDATE, 1), lambda m: F.struct(m["start"], m["end"], randomness(m["hit"]).alias("p")))
     kind = "array<struct<start: bigint, end: bigint, p: double>>"
     return F.when(text.rlike(CANDIDATE), tested.cast(kind)).otherwise(F.array().cast(kind))
 
@@ -151,7 +177,7 @@ def scan(docs: DataFrame) -> DataFrame:
     Positions count code points from 0, the end excluded. Known forms are all
     reported; a random string is reported unless it overlaps one. Null and
     empty texts have no spans. Repeated rows each keep their row; other columns
-    are ignored; no documents give no rows.
+    are ignored; no documents give no rows. The time grows in line with a text's length.
     """
     checkpoint_root(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
