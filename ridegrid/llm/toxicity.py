@@ -2,12 +2,15 @@
 
 Small transducers mark insults, targets, threats, negation and reported speech.
 Composed, they read a clause once and give its pattern, so "he said you are no
-idiot" weighs less than "you idiot". Insult words and word stems that the
-built-in list lacks, and the weight of each pattern, are learned from labels.
+idiot" weighs less than "you idiot". One insult aimed at someone, or one threat,
+makes a text toxic. Any other match, such as a lone insult, does so only together
+with more. Insult words and word stems that the built-in list lacks, and the
+weights of insults aimed at someone and of threats, are learned from labels.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
@@ -35,11 +38,20 @@ TOKEN = re.compile(r"\w+|[.!?;:\n]")
 CLAUSE_ENDS = frozenset(".!?;:\n")
 STEM_LENGTHS = range(4, 9)
 
-# Chance that a document is toxic if this is its strongest pattern, before labels are seen.
+# Chance that a document is toxic if this is all it holds.
 # Letters: Insult, Directed insult, tHreat; then n if negated, s if in reported speech.
-PATTERN_PRIORS = {"I": 0.8, "D": 0.9, "H": 0.9, "In": 0.4, "Dn": 0.4, "Hn": 0.4,
-                  "Is": 0.55, "Ds": 0.6, "Hs": 0.6, "Ins": 0.3, "Dns": 0.3, "Hns": 0.3}
+PATTERN_PRIORS = {"I": 0.4, "D": 0.8, "H": 0.8, "In": 0.2, "Dn": 0.25, "Hn": 0.25,
+                  "Is": 0.3, "Ds": 0.4, "Hs": 0.4, "Ins": 0.15, "Dns": 0.2, "Hns": 0.2}
 PRIOR_ROWS = 4
+# Patterns that can decide alone. Their weights are fitted to labels; the others stay below a half.
+DECIDING = ("D", "H")
+# A word tells of toxicity if toxic texts with it outnumber clean ones so many times (all but one
+# of the clean, which may be a mistake), and so many toxic texts in a row are less likely than CHANCE.
+TOXIC_TO_CLEAN = 50
+TOXIC_TO_FIRST_CLEAN = 10
+CHANCE = 2e-4
+# So many telling words of a text are learned. More would let near copies of a text teach all its words.
+WORDS_A_TEXT = 3
 CLEAN_SCORE = 0.05
 
 
@@ -149,12 +161,9 @@ class Model:
     weights: tuple[tuple[str, float], ...] = tuple(PATTERN_PRIORS.items())
 
     def score(self, found: Counter) -> float:
-        """The strongest clause's weight, raised a little by each further match."""
-        if not found:
-            return CLEAN_SCORE
+        """The matches' weights combined as independent signs."""
         weights = dict(self.weights)
-        rest = 1 - max(weights[p] for p in found)
-        return 1 - rest * 0.98 ** min(sum(found.values()) - 1, 50)
+        return 1 - (1 - CLEAN_SCORE) * math.prod((1 - weights[p]) ** n for p, n in found.items())
 
 
 def _features(text: str | None) -> set[str]:
@@ -171,21 +180,29 @@ def _feature_counts(texts: Iterable[str | None], labels: Iterable[int]) -> Itera
         yield feature, toxic[feature], clean[feature]
 
 
-def choose_insults(documents: list[set[str]], least: int = 4) -> list[str]:
-    """Features that cover the toxic documents, most documents first, until fewer than ``least`` are new.
+def _telling(counts: DataFrame, toxic: int, clean: int) -> frozenset[str]:
+    """Features that mark toxic texts; of stems in the same texts only the longest."""
+    if not toxic or not clean:
+        return frozenset()
+    least = max(3, math.log(CHANCE) / math.log(toxic / (toxic + clean)))
+    found = counts.filter((F.col("toxic") >= least) & (F.col("toxic") >= TOXIC_TO_FIRST_CLEAN * F.col("clean"))
+                          & (F.col("toxic") >= TOXIC_TO_CLEAN * (F.col("clean") - 1))).collect()
+    shorter = {(r.feature[:-2] + "*", r.toxic) for r in found if r.feature.endswith("*")}
+    return frozenset(r.feature for r in found if (r.feature, r.toxic) not in shorter)
 
-    Of features that cover the same number, the longest stem is the most specific.
+
+def choose_insults(documents: list[set[str]]) -> list[str]:
+    """Features of most documents first, until each document has ``WORDS_A_TEXT`` of them or no others.
+
+    Of features in the same number of documents a stem serves more than a word.
     """
-    chosen, left = [], documents
-    while left:
-        counts = Counter(f for d in left for f in d)
-        if not counts:
-            break
+    chosen, left = [], [(set(d), WORDS_A_TEXT) for d in documents]
+    while counts := Counter(f for d, _ in left for f in d):
         best = max(counts, key=lambda f: (counts[f], f.endswith("*"), len(f), f))
-        if counts[best] < least:
-            break
         chosen.append(best)
-        left = [d for d in left if best not in d]
+        stem = best.rstrip("*") if best.endswith("*") else None
+        left = [({f for f in d if f != best and not (stem and f.startswith(stem))}, n - 1) if best in d else (d, n)
+                for d, n in left if n > (best in d)]
     return chosen
 
 
@@ -206,7 +223,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = 16_000) -> Mode
 
     counts = (map_slices(sample, _feature_counts, "feature string, toxic bigint, clean bigint")
               .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    telling = frozenset(r[0] for r in counts.filter("toxic >= 4 and toxic >= 50 * clean").select("feature").collect())
+    sizes = dict(sample.groupBy("toxic").count().collect())
+    telling = _telling(counts, sizes.get(1, 0), sizes.get(0, 0))
 
     def insults(texts, _labels):
         return ((sorted(_features(t) & telling),) for t in texts)
@@ -216,19 +234,19 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = 16_000) -> Mode
     words = tuple(f for f in chosen if not f.endswith("*"))
     stems = tuple(f[:-1] for f in chosen if f.endswith("*"))
 
-    def strongest(texts, toxic_labels):
+    def single(texts, toxic_labels):
         matcher = Matcher(words, stems)
         for text, label in zip(texts, toxic_labels):
-            if found := matcher.patterns(text):
-                yield max(found, key=lambda p: (PATTERN_PRIORS[p], p)), label
+            found = matcher.patterns(text)
+            if sum(found.values()) == 1:
+                yield *found, label
 
-    rows = map_slices(sample, strongest, "pattern string, toxic bigint").groupBy("pattern", "toxic").count().collect()
+    rows = map_slices(sample, single, "pattern string, toxic bigint").groupBy("pattern", "toxic").count().collect()
     seen: dict[str, list[int]] = defaultdict(lambda: [0, 0])
     for pattern, label, n in rows:
         seen[pattern][label] += n
-    weights = tuple((p, (prior * PRIOR_ROWS + seen[p][1]) / (PRIOR_ROWS + sum(seen[p])))
-                    for p, prior in PATTERN_PRIORS.items())
-    return Model(words, stems, weights)
+    fitted = {p: (PATTERN_PRIORS[p] * PRIOR_ROWS + seen[p][1]) / (PRIOR_ROWS + sum(seen[p])) for p in DECIDING}
+    return Model(words, stems, tuple((PATTERN_PRIORS | fitted).items()))
 
 
 def toxicity(text: Column, model: Model) -> Column:
