@@ -78,5 +78,5 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents that hold no benchmark item, with their columns as they were."""
-    leaks = contained_items(docs, items, threshold).select(F.col("doc_id").alias("_leaked")).distinct().checkpoint()
-    return docs.join(broadcast_if_small(leaks), F.col("doc_id") == F.col("_leaked"), "left_anti")
+    leaks = contained_items(docs, items, threshold).select("doc_id").distinct().checkpoint()
+    return docs.join(broadcast_if_small(leaks), "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))

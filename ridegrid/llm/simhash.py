@@ -62,11 +62,12 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (bigint with the 64 bits) of every document."""
-    def rows(ids, texts):
-        return ((i, _signed(fingerprint(t, shingle_words))) for i, t in zip(ids, texts))
+    """``doc_id``, ``version`` (a hash of the text) and ``fingerprint`` (bigint with the 64 bits) of every document."""
+    def rows(ids, versions, texts):
+        return ((i, v, _signed(fingerprint(t, shingle_words))) for i, v, t in zip(ids, versions, texts))
 
-    return map_slices(docs.select("doc_id", "text"), rows, "doc_id bigint, fingerprint bigint")
+    return map_slices(docs.select("doc_id", F.xxhash64("text"), "text"), rows,
+                      "doc_id bigint, version bigint, fingerprint bigint")
 
 
 def _points(fp: Column, masks: list[int]) -> Column:
@@ -119,6 +120,32 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     Repeated rows and equal ``doc_id`` values each keep their row; other
     columns are ignored. No documents give no rows.
     """
+    return _grouped(docs, shingle_words, max_bits).select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """One document of each group of near-duplicates, with its columns as they were.
+
+    The smallest ``doc_id`` of a group stays, null ones last. Of rows equal in
+    ``doc_id`` and text one stays, of different texts with one ``doc_id`` each
+    is judged by itself.
+    """
+    grouped = _grouped(docs, shingle_words, max_bits).select("doc_id", "version", "part").checkpoint()
+    place = F.struct(F.isnull("doc_id"), "doc_id", "version")
+    first = (grouped.groupBy("part").agg(F.min(place).alias("first"), F.count("*").alias("rows"))
+             .filter("rows > 1").select("part", "first").checkpoint())
+    judged = (grouped.join(broadcast_if_small(first), "part").groupBy("doc_id", "version")
+              .agg(F.max(place == F.col("first")).alias("stays"), F.count("*").alias("rows"))
+              .filter("rows > 1 or not stays").select("doc_id", "version", "stays").checkpoint())
+    own = F.col("own")
+    joined = docs.select(F.struct("*").alias("own")).join(
+        broadcast_if_small(judged), own["doc_id"].eqNullSafe(F.col("doc_id")) & (F.xxhash64(own["text"]) == F.col("version")), "left")
+    repeated = joined.filter("stays").dropDuplicates(["doc_id", "version"])
+    return joined.filter("stays is null").union(repeated).select(*(own[c].alias(c) for c in docs.columns))
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``fingerprints`` with ``component_id`` and ``part``, which tells groups apart whatever their ids."""
     if max_bits not in (2, 3):
         raise ValueError("max_bits must be 2 or 3")
     checkpoint_root(docs.sparkSession)
@@ -135,5 +162,5 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     smallest = (smallest.join(parts, smallest.fingerprint == parts.node, "left")
                 .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("part")))
     groups = smallest.groupBy("part").agg(F.min("first_id").alias("component_id"))
-    groups = smallest.join(groups, "part").select("fingerprint", "component_id")
-    return printed.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = smallest.join(groups, "part").select("fingerprint", "component_id", "part")
+    return printed.join(groups, "fingerprint")

@@ -42,6 +42,20 @@ def test_near_duplicates(spark):
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    text = "one two three four five six seven eight nine ten"
+    rows = [(7, text), (7, text), (3, text), (3, "another text that is clean, with words of its own"), (5, text.upper()),
+            (None, text), (None, "no id but clean and only here"), (None, "no id but clean and only here"), (None, "a third text"),
+            (8, "seen twice under one id"), (8, "seen twice under one id"), (9, None), (10, "")]
+    # The other columns bear names that the search uses itself.
+    docs = spark.createDataFrame([(*r, 1, "x", "y") for r in rows], "doc_id bigint, text string, version int, part string, stays string")
+    got = simhash.drop_near_duplicates(docs)
+    assert got.columns == docs.columns
+    assert sorted(((r.doc_id or 0, r.text or "") for r in got.collect())) == sorted([
+        (3, text), (3, rows[3][1]), (0, rows[6][1]), (0, "a third text"), (8, "seen twice under one id"), (9, "")])
+    assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_fingerprints_three_bits_apart_are_linked_across_all_blocks(spark):
     base = 0x0123456789ABCDEF
     flips = [(0, 1, 2), (0, 30, 50), (20, 21, 22), (41, 42, 63), (61, 62, 63), (5, 6, 45)]
@@ -158,6 +172,6 @@ def test_contained_items(spark):
     table = spark.createDataFrame(items, "item_id bigint, text string")
     got = decontaminate.contained_items(documents(spark, docs), table).collect()
     assert len(want) > 10 and {(x.doc_id, x.item_id) for x in got} == want and len(got) == len(want)
-    clean = decontaminate.drop_contaminated(documents(spark, docs), table)
+    clean = decontaminate.drop_contaminated(documents(spark, docs).withColumn("_leaked", F.lit(1)), table)
     assert {x.doc_id for x in clean.collect()} == {d[0] for d in docs} - {d for d, _ in want}
     assert decontaminate.contained_items(documents(spark, []), table).count() == 0
