@@ -1,6 +1,7 @@
 """Working off a backlog in bounded batches, and merging small files, both also after a failure."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ridegrid.plans import compact
@@ -8,8 +9,10 @@ from ridegrid.plans import folder_jobs as jobs
 from ridegrid.schemas import WIRE_LINES
 from ridegrid.session import new_work_dir
 from ridegrid.sources.tables import FleetStore, read_table, table_stream
-from ridegrid.streaming.resume import land_batches, work_off_backlog
+from ridegrid.streaming.resume import land_batches, start_batches, work_off_backlog
+from tests.rows import alert, alerts, reading, telemetry
 from tests.support import data_dir, spark_rows
+from tests.test_edge_cases import GOOD
 
 
 def test_backlog_comes_in_batches_that_add_every_reading_once(spark):
@@ -24,6 +27,61 @@ def test_backlog_comes_in_batches_that_add_every_reading_once(spark):
     assert store.read("telemetry").groupBy("event_id").count().filter("count > 1").isEmpty()
 
 
+def _waiting(spark):
+    """Made-up log lines: events repeated within and across batches of 3 lines, stored ones, bad ones and a copy."""
+    bad = GOOD.replace('"e1"', '"e2"').replace("2026-", "x")
+    lines = [bad, GOOD, GOOD,
+             GOOD.replace('"e1"', '"e2"'), GOOD.replace('"e1"', '"stored"'), "[1]",
+             GOOD, GOOD.replace('"e1"', '"e2"'), GOOD.replace('"e1"', '"alerted"')]
+    rows = [("a", n, line) for n, line in enumerate(lines, 1)]
+    # Line 6 comes twice, where two batches meet.
+    return spark.createDataFrame(rows[:6] + rows[5:], WIRE_LINES)
+
+
+def _store_with_events(spark, purpose):
+    store = FleetStore(spark, new_work_dir(spark, purpose))
+    store.append("telemetry", telemetry(spark, [reading("stored", "2026-03-01T00:00:00+00:00")]))
+    store.append("alerts", alerts(spark, [alert("alerted", "2026-03-01T00:00:00+00:00")]))
+    return store
+
+
+def _keys(store):
+    return (sorted(r.event_id for r in store.read("telemetry").collect()), sorted(r.event_id for r in store.read("alerts").collect()),
+            sorted(r.line_no for r in store.read("rejects").collect()))
+
+
+LOADED = (["alerted", "e1", "e2", "stored"], ["alerted", "e1", "e2"], [1, 6])
+
+
+def test_a_backlog_reads_the_stored_events_once_not_for_each_batch(spark, monkeypatch):
+    store, reads, read = _store_with_events(spark, "backlog-once"), [], FleetStore.read
+    with monkeypatch.context() as counted:
+        counted.setattr(FleetStore, "read", lambda self, name, *a, **k: reads.append(name) or read(self, name, *a, **k))
+        log = work_off_backlog(_waiting(spark), store, new_work_dir(spark, "backlog-run"), jobs.LOAD_TIME, max_lines=3)
+        assert [r.new_count for r in log.orderBy("batch_no").collect()] == [1, 1, 0, 1]
+    assert sorted(reads) == ["alerts", "rejects", "telemetry"]
+    assert _keys(store) == LOADED
+
+
+@pytest.mark.parametrize("table", ["telemetry", "alerts", "rejects"])
+def test_a_batch_that_failed_between_tables_is_completed_by_the_next_start(spark, monkeypatch, table):
+    store, folder, checkpoint = (_store_with_events(spark, "backlog-retry"), new_work_dir(spark, "landing"), new_work_dir(spark, "progress"))
+    land_batches(_waiting(spark), folder, max_lines=3)
+    append = FleetStore.append
+
+    def fail(self, name, rows):
+        if name == table:
+            raise OSError("cut short")
+        append(self, name, rows)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(FleetStore, "append", fail)
+        with pytest.raises(StreamingQueryException):
+            start_batches(store, folder, checkpoint, jobs.LOAD_TIME).awaitTermination()
+    start_batches(store, folder, checkpoint, jobs.LOAD_TIME).awaitTermination()
+    assert _keys(store) == LOADED
+
+
 def test_batches_keep_their_byte_limit(spark):
     sizes = [10, 30, 60, 10, 150, 10, 49, 50, 51, 0, 100]
     lines = spark.createDataFrame([(f, i + 1, "é" * (n // 2) + "x" * (n % 2)) for f in ("b", "a") for i, n in enumerate(sizes)], WIRE_LINES)
