@@ -1,6 +1,7 @@
 """SimHash groups, repeated lines and benchmark leaks against brute force."""
 
 import re
+import time
 from collections import defaultdict
 
 import xxhash
@@ -149,6 +150,29 @@ def test_long_lines_with_several_changed_words(spark):
         assert line_dedup.word_distance(texts[0], texts[i]) == word_distance(texts[0], texts[i])
 
 
+def test_lines_are_compared_in_a_stage_of_their_own(spark):
+    """Two Python steps in one stage would keep twice the Python workers in an executor's memory."""
+    line_dedup.checkpoint_root(spark)
+    line = "one line with a good number of words for a test"
+    docs = documents(spark, [(i, t, "", "", "", "") for i, t in enumerate([line, line + " more", "something else altogether"])]).select(
+        "doc_id", "text", F.xxhash64("text").alias("version"))
+    places = docs.select(F.struct("doc_id", "version", F.lit(0).alias("line_no")).alias("place"))
+    first = places.filter("place.doc_id = 0").select(F.col("place").alias("other"))
+    near = line_dedup._near_lines(docs, places.filter("place.doc_id > 0").crossJoin(first))
+    _, between, _ = near._jdf.queryExecution().executedPlan().toString().split("MapInArrow")
+    assert "Exchange hashpartitioning(place" in between
+    assert [r.first.doc_id for r in near.collect()] == [1]
+
+
+def test_many_lines_in_one_document(spark):
+    lines = [f"line number {i} of a long list" for i in range(40_000)]
+    docs = [(1, lines[0], "", "", "", ""), (2, "\n".join(lines), "", "", "", "")]
+    began = time.monotonic()
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents(spark, docs)).collect()}
+    assert got == {1: lines[0], 2: "\n".join(lines[1:])}
+    assert time.monotonic() - began < 60
+
+
 def shingles(text):
     words = re.findall(r"[^\W_]+", (text or "").lower())
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
