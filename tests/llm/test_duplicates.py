@@ -4,11 +4,13 @@ import re
 import time
 from collections import defaultdict
 
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ridegrid.llm import decontaminate, line_dedup, simhash
+from ridegrid.llm.batches import map_slices
 from ridegrid.llm.components import components
 from tests.llm.rows import documents, made_up_text, odd_documents
 
@@ -164,6 +166,33 @@ def test_lines_are_compared_in_a_stage_of_their_own(spark):
     assert [r.first.doc_id for r in near.collect()] == [1]
 
 
+def test_texts_reach_python_in_small_batches(spark):
+    """Large ones would stay in an executor's memory outside its heap."""
+    def sizes(session):
+        rows = session.range(0, 5000, 1, 1)
+        map_slices(rows, zip, "id bigint")
+        counted = rows.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n bigint")
+        return [r.n for r in counted.collect()]
+
+    assert sizes(spark.newSession()) == [1024] * 4 + [904]
+    own = spark.newSession()
+    own.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3000")
+    assert sizes(own) == [3000, 2000]
+
+
+def test_many_lines_to_compare_with_are_not_broadcast(spark):
+    """They would all stay in the memory of each executor."""
+    line_dedup.checkpoint_root(spark)
+    docs = documents(spark, [(i, f"{'many words ' * 200_000}{i // 2} {i % 2}", "", "", "", "") for i in range(12)]).select(
+        "doc_id", "text", F.xxhash64("text").alias("version")).checkpoint()
+    places = docs.select("doc_id", F.struct("doc_id", "version", F.lit(0).alias("line_no")).alias("place"))
+    firsts = places.filter("doc_id % 2 = 0").select((F.col("doc_id") + 1).alias("doc_id"), F.col("place").alias("other"))
+    near = line_dedup._near_lines(docs, places.join(firsts, "doc_id").select("place", "other"))
+    last_join = near._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[1]
+    assert "SortMergeJoin" in last_join and "BroadcastHashJoin" not in last_join
+    assert sorted(r.first.doc_id for r in near.collect()) == [1, 3, 5, 7, 9, 11]
+
+
 def test_many_lines_in_one_document(spark):
     lines = [f"line number {i} of a long list" for i in range(40_000)]
     docs = [(1, lines[0], "", "", "", ""), (2, "\n".join(lines), "", "", "", "")]
