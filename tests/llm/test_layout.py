@@ -63,6 +63,26 @@ def test_every_character_has_the_tokenizer_s_ids():
     assert wrong == []
 
 
+def test_each_distinct_piece_is_encoded_once():
+    class Counted:
+        """Passes texts on to a tokenizer and notes their words."""
+
+        def __init__(self, tokenizer):
+            self.tokenizer, self.words = tokenizer, []
+
+        def encode_batch_fast(self, texts, **options):
+            self.words += [w for t in texts for w in t.split()]
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    encoder = packing.WordEncoder(tokenizer.to_str())
+    encoder.tokenizer = counted = Counted(encoder.tokenizer)
+    texts = ["Tram tram. tram, (tram) tram!! 7 77 tram-7", "", " tram? J\u030c T\u0308. "]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
+    assert got == [c.ids for c in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert sorted(counted.words) == sorted(set(counted.words)) and counted.words.count("tram") == 1
+
+
 def test_packed_ids_are_the_tokenizer_s(spark):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     rows = [r for r in odd_documents() if r[0] != 3]
