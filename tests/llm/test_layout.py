@@ -1,8 +1,10 @@
 """Sharding and packing: exact sizes, whole contents."""
 
 import os
+import tracemalloc
 import unicodedata
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -83,6 +85,17 @@ def test_each_distinct_piece_is_encoded_once():
     assert sorted(counted.words) == sorted(set(counted.words)) and counted.words.count("tram") == 1
 
 
+def test_encoded_words_leave_a_worker_s_memory():
+    encoder = packing.WordEncoder(Tokenizer.from_file(TOKENIZER).to_str())
+    tracemalloc.start()
+    try:
+        for part in "abc":
+            encoder.encode(" ".join(part + "".join(w) for w in product("lmnoprst", repeat=4)) for _ in range(2))
+        assert tracemalloc.get_traced_memory()[0] < 200_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_packed_ids_are_the_tokenizer_s(spark):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     rows = [r for r in odd_documents() if r[0] != 3]
